@@ -19,7 +19,6 @@ from vigil.functions.labels import fixed_label
 from vigil.functions.numeric import exact_mean, round2
 from vigil.functions.status import health_status
 from vigil.operators.reports import window_filter
-from vigil.session import broadcast_if_small
 
 _KPIS = {
     "avg_reliability": "reliability_score",
@@ -158,7 +157,8 @@ def explorer_search(star: DataFrame, search: str = "") -> DataFrame:
 
 def _checks_of(fact_checks: DataFrame, dim_api: DataFrame, api_name: str) -> DataFrame:
     # The key literal lets the scan skip row groups; the join keeps only a
-    # service that is registered under exactly this name.
+    # service that is registered under exactly this name. dim_api holds one
+    # row per name, so the broadcast side has at most one row.
     service = dim_api.filter(F.col("api_name") == F.lit(api_name)).select("api_key")
     own = fact_checks.filter(F.col("api_key") == api_key(F.lit(api_name)))
     return own.join(F.broadcast(service), "api_key")
@@ -168,7 +168,7 @@ def recent_checks(
     fact_checks: DataFrame, dim_api: DataFrame, dim_date: DataFrame, api_name: str, limit: int = 50
 ) -> DataFrame:
     """The ``limit`` checks of one service with the greatest check key."""
-    days = broadcast_if_small(dim_date.select("date_key", "full_date"))
+    days = dim_date.select("date_key", "full_date")
     return (
         _checks_of(fact_checks, dim_api, api_name)
         .join(days, "date_key")

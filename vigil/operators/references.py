@@ -4,7 +4,8 @@ A cleaned check or daily row may enter a fact table only when its service is
 in dim_api (exact name) and its UTC day is in dim_date. Rows that fail are
 either set aside (quarantine) or make the whole load fail before anything is
 written (strict). Both dimensions are broadcast behind a size check, so the
-check is a map-side lookup without a shuffle of the large side.
+check is a map-side lookup without a shuffle of the large side. Callers hint
+the dimensions once (``dimension_hints``) and pass them to every check.
 """
 
 from __future__ import annotations
@@ -34,13 +35,20 @@ def _reason() -> Column:
 
 def attach_references(rows: DataFrame, dim_api: DataFrame, dim_date: DataFrame, date_col: Column) -> DataFrame:
     """Add ``date``, ``date_key``, ``api_key`` and ``reason`` (NULL = accepted)."""
-    names = broadcast_if_small(dim_api.select("api_name", "api_key"))
-    days = broadcast_if_small(dim_date.select("date_key", F.lit(True).alias("_in_window")))
+    names = dim_api.select("api_name", "api_key")
+    days = dim_date.select("date_key", F.lit(True).alias("_in_window"))
     dated = rows.withColumn("date", date_col).withColumn("date_key", date_key(F.col("date")).cast("int"))
     checked = dated.join(names, "api_name", "left").join(days, "date_key", "left")
     return checked.withColumn("reason", _reason()).drop("_in_window")
 
 
+def dimension_hints(dim_api: DataFrame, dim_date: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Broadcast-hint both dimensions: dim_date holds one row per calendar day
+    of the warehouse's life (a few hundred per year), a proven bound; dim_api
+    grows with the number of services and is checked (``broadcast_if_small``)."""
+    return broadcast_if_small(dim_api), F.broadcast(dim_date)
+
+
 def check_references_of_checks(cleaned: DataFrame, dim_api: DataFrame, dim_date: DataFrame) -> DataFrame:
     date_col = F.col("date") if "date" in cleaned.columns else utc_date(F.col("timestamp"))
     return attach_references(cleaned, dim_api, dim_date, date_col)

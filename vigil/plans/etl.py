@@ -25,6 +25,7 @@ from vigil.operators.metrics import daily_metrics
 from vigil.operators.references import (
     check_references_of_checks,
     check_references_of_daily,
+    dimension_hints,
     fact_checks_rows,
     fact_metrics_rows,
     orphan_checks,
@@ -47,6 +48,11 @@ class EtlResult:
     exports: dict[str, int] = field(default_factory=dict)
 
 
+def warehouse_dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Both dimensions of the warehouse, broadcast-hinted for reference checks."""
+    return dimension_hints(warehouse.read("dim_api"), warehouse.read("dim_date"))
+
+
 def load_cleaned(warehouse: Warehouse, check_log: DataFrame, as_of: dt.datetime | str) -> dict[str, int]:
     """Write the cleaned checks, partitioned by UTC day.
 
@@ -89,7 +95,7 @@ def load_dimensions(
 def load_fact_checks(warehouse: Warehouse, cleaned: DataFrame, mode: str = QUARANTINE) -> int:
     """Reference-check cleaned checks and upsert the accepted ones into
     fact_api_checks. Strict mode refuses the batch before any write."""
-    checked = check_references_of_checks(cleaned, warehouse.read("dim_api"), warehouse.read("dim_date"))
+    checked = check_references_of_checks(cleaned, *warehouse_dimensions(warehouse))
     rejects = orphan_checks(checked)
     if mode == STRICT:
         require_no_orphans(rejects, "fact_api_checks")
@@ -104,7 +110,7 @@ def load_fact_checks(warehouse: Warehouse, cleaned: DataFrame, mode: str = QUARA
 def load_fact_metrics(warehouse: Warehouse, daily: DataFrame, mode: str = QUARANTINE) -> int:
     """Reference-check daily rows and upsert the accepted ones into
     fact_api_metrics; rows of other days are never deleted."""
-    checked = check_references_of_daily(daily, warehouse.read("dim_api"), warehouse.read("dim_date"))
+    checked = check_references_of_daily(daily, *warehouse_dimensions(warehouse))
     rejects = orphan_daily(checked)
     if mode == STRICT:
         require_no_orphans(rejects, "fact_api_metrics")
@@ -169,7 +175,7 @@ def run_etl(
     daily = warehouse.read("daily_metrics")
     if mode == STRICT:
         # Both facts are checked before either is written.
-        dims = (warehouse.read("dim_api"), warehouse.read("dim_date"))
+        dims = warehouse_dimensions(warehouse)
         require_no_orphans(orphan_checks(check_references_of_checks(cleaned, *dims)), "fact_api_checks")
         require_no_orphans(orphan_daily(check_references_of_daily(daily, *dims)), "fact_api_metrics")
     result.counts["fact_check_rows"] = load_fact_checks(warehouse, cleaned, mode)

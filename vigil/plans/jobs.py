@@ -22,7 +22,7 @@ from vigil import schemas as S
 from vigil.operators import dashboard, reports
 from vigil.operators.cleaning import clean_checks, duplicate_checks, timestamp_spellings
 from vigil.operators.dimensions import build_dim_api, build_dim_date
-from vigil.operators.references import check_references_of_checks, orphan_checks
+from vigil.operators.references import check_references_of_checks, dimension_hints, orphan_checks
 from vigil.operators.responses import checks_from_responses, response_sizes
 from vigil.plans.etl import (
     AUDIT_SCHEMA,
@@ -149,7 +149,7 @@ def orphan_checks_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Data
     """Cleaned checks the fact load rejects, with the reason."""
     cleaned = clean_checks(tables.read_check_log(spark, tables_dir), as_of)
     dim_api = build_dim_api(tables.read_monitor_config(spark, tables_dir), tables.read_api_catalog(spark, tables_dir))
-    return orphan_checks(check_references_of_checks(cleaned, dim_api, build_dim_date(spark, as_of)))
+    return orphan_checks(check_references_of_checks(cleaned, *dimension_hints(dim_api, build_dim_date(spark, as_of))))
 
 
 def _etl(spark: SparkSession, tables_dir: str, as_of, mode: str):

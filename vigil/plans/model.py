@@ -20,15 +20,18 @@ from vigil.operators.metrics import daily_metrics
 from vigil.operators.references import (
     check_references_of_checks,
     check_references_of_daily,
+    dimension_hints,
     fact_checks_rows,
     fact_metrics_rows,
 )
-from vigil.session import broadcast_if_small
 from vigil.sources.warehouse import Warehouse
 
 
 @dataclass
 class Star:
+    """Dimensions are expected broadcast-hinted (``dimension_hints``); both
+    constructors do so."""
+
     dim_api: DataFrame
     dim_date: DataFrame
     fact_api_metrics: DataFrame
@@ -39,16 +42,15 @@ class Star:
         """One wide row per fact_api_metrics row: its service and day
         attributes next to the six scores (``full_date`` is the day)."""
         if self._rows is None:
-            api = broadcast_if_small(self.dim_api)
-            dates = broadcast_if_small(self.dim_date)
-            self._rows = self.fact_api_metrics.join(api, "api_key").join(dates, "date_key")
+            self._rows = self.fact_api_metrics.join(self.dim_api, "api_key").join(self.dim_date, "date_key")
         return self._rows
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Star:
+        dim_api, dim_date = dimension_hints(warehouse.read("dim_api"), warehouse.read("dim_date"))
         return cls(
-            dim_api=warehouse.read("dim_api"),
-            dim_date=warehouse.read("dim_date"),
+            dim_api=dim_api,
+            dim_date=dim_date,
             fact_api_metrics=warehouse.read("fact_api_metrics"),
             fact_api_checks=warehouse.read("fact_api_checks"),
         )
@@ -63,8 +65,7 @@ class Star:
         as_of: dt.datetime | str,
     ) -> Star:
         cleaned = clean_checks(check_log, as_of)
-        dim_api = build_dim_api(monitor_config, api_catalog)
-        dim_date = build_dim_date(spark, as_of)
+        dim_api, dim_date = dimension_hints(build_dim_api(monitor_config, api_catalog), build_dim_date(spark, as_of))
         metrics = fact_metrics_rows(check_references_of_daily(daily_metrics(cleaned), dim_api, dim_date))
         checks = fact_checks_rows(check_references_of_checks(cleaned, dim_api, dim_date))
         return cls(dim_api=dim_api, dim_date=dim_date, fact_api_metrics=metrics, fact_api_checks=checks)
