@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from vigil import schemas as S
 from vigil.functions.keys import api_key, date_key
 from vigil.functions.timestamps import as_of_date
-from vigil.session import broadcast_if_small
 
 
 def build_dim_api(monitor_config: DataFrame, api_catalog: DataFrame) -> DataFrame:
@@ -25,13 +24,14 @@ def build_dim_api(monitor_config: DataFrame, api_catalog: DataFrame) -> DataFram
     latest = items.groupBy("api_name").agg(
         F.max_by(F.struct("api_url", "api_category"), F.col("position")).alias("item")
     )
-    catalog = broadcast_if_small(
-        api_catalog.select(
-            "api_name",
-            F.col("api_url").alias("catalog_url"),
-            F.col("api_category").alias("catalog_category"),
-            F.lit(True).alias("catalogued"),
-        )
+    # The catalog is joined without a hint: read straight from its files, its
+    # size is known to the planner, which broadcasts it while it stays under
+    # the broadcast threshold and shuffles otherwise.
+    catalog = api_catalog.select(
+        "api_name",
+        F.col("api_url").alias("catalog_url"),
+        F.col("api_category").alias("catalog_category"),
+        F.lit(True).alias("catalogued"),
     )
     resolved = latest.join(catalog, "api_name", "left")
     catalogued = F.coalesce(F.col("catalogued"), F.lit(False))
