@@ -19,6 +19,8 @@ CASES = {
     "checks_from_responses": (jobs.checks_from_responses_job, R.CHECKS_FROM_RESPONSES_SQL),
     "build_dim_api": (jobs.build_dim_api_job, R.BUILD_DIM_API_SQL),
     "orphan_checks": (jobs.orphan_checks_job, R.ORPHAN_CHECKS_SQL),
+    "orphan_daily_metrics": (jobs.orphan_daily_metrics_job, R.ORPHAN_DAILY_METRICS_SQL),
+    "build_dim_date": (jobs.build_dim_date_job, R.BUILD_DIM_DATE_SQL),
     "load_fact_checks": (jobs.load_fact_checks_job, R.LOAD_FACT_CHECKS_SQL),
     "etl_run": (jobs.etl_run_job, R.FACT_API_METRICS_SQL),
     "load_audit": (jobs.load_audit_job, R.LOAD_AUDIT_SQL),

@@ -22,7 +22,14 @@ from vigil import schemas as S
 from vigil.operators import dashboard, reports
 from vigil.operators.cleaning import clean_checks, duplicate_checks, timestamp_spellings
 from vigil.operators.dimensions import build_dim_api, build_dim_date
-from vigil.operators.references import check_references_of_checks, dimension_hints, orphan_checks
+from vigil.operators.metrics import daily_metrics
+from vigil.operators.references import (
+    check_references_of_checks,
+    check_references_of_daily,
+    dimension_hints,
+    orphan_checks,
+    orphan_daily,
+)
 from vigil.operators.responses import checks_from_responses, response_sizes
 from vigil.plans.etl import (
     AUDIT_SCHEMA,
@@ -38,7 +45,7 @@ from vigil.plans.etl import (
 from vigil.plans.model import Star
 from vigil.session import fresh_work_dir
 from vigil.sources import tables
-from vigil.sources.landing import ingest_landing_json
+from vigil.sources.landing import ingest_landing_json, parse_landing_files, rejected_files
 from vigil.sources.warehouse import Warehouse
 
 AS_OF = "2026-05-01T00:00:00Z"
@@ -98,6 +105,11 @@ def ingest_landing_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_landing_json(tables.read_landing_files(spark, tables_dir))
 
 
+def rejected_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files whose body is not readable as check records."""
+    return rejected_files(parse_landing_files(tables.read_landing_files(spark, tables_dir)))
+
+
 def response_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return response_sizes(tables.read_http_responses(spark, tables_dir))
 
@@ -152,6 +164,14 @@ def orphan_checks_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Data
     return orphan_checks(check_references_of_checks(cleaned, *dimension_hints(dim_api, build_dim_date(spark, as_of))))
 
 
+def orphan_daily_metrics_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Daily KPI rows the metrics fact load rejects, with the reason."""
+    cleaned = clean_checks(tables.read_check_log(spark, tables_dir), as_of)
+    dim_api = build_dim_api(tables.read_monitor_config(spark, tables_dir), tables.read_api_catalog(spark, tables_dir))
+    dims = dimension_hints(dim_api, build_dim_date(spark, as_of))
+    return orphan_daily(check_references_of_daily(daily_metrics(cleaned), *dims))
+
+
 def _etl(spark: SparkSession, tables_dir: str, as_of, mode: str):
     return run_etl(
         tables.read_check_log(spark, tables_dir),

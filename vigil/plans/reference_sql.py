@@ -392,3 +392,11 @@ UNION ALL SELECT 'monthly_report', count(DISTINCT (api_name, year, month)) FROM
 UNION ALL SELECT 'reliability_scores', count(*) FROM star
 UNION ALL SELECT 'sla_scores', count(*) FROM star
 ORDER BY report"""
+
+BUILD_DIM_DATE_SQL = f"WITH {DIM_CTES} SELECT date_key, full_date, month, quarter, year FROM dim_date"
+
+ORPHAN_DAILY_METRICS_SQL = f"""WITH {DAILY_CTES},{DIM_CTES}
+SELECT d.api_name, d.date,
+  CASE WHEN a.api_key IS NULL THEN 'unknown_service' ELSE 'date_outside_window' END AS reason
+FROM daily d LEFT JOIN dim_api a ON a.api_name = d.api_name LEFT JOIN dim_date dd ON dd.full_date = d.date
+WHERE a.api_key IS NULL OR dd.date_key IS NULL"""
