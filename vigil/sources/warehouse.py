@@ -103,10 +103,14 @@ class Warehouse:
                 .parquet(f"{self.path(name)}/{spec.partition}={value}")
             )
 
-    def upsert(self, name: str, batch: DataFrame) -> list:
+    def upsert(self, name: str, batch: DataFrame, moved_from: list | None = None) -> list:
         """Insert or replace ``batch`` rows by the table key.
 
-        Returns the partitions rewritten (empty for unpartitioned tables).
+        For a table whose keys may move between partitions, the partitions
+        that hold older copies of the batch keys are found by a semi join of
+        the table's key column with the batch keys, unless the caller already
+        knows them and passes ``moved_from``. Returns the partitions rewritten
+        (empty for unpartitioned tables).
         """
         spec = TABLES[name]
         keys = list(spec.key)
@@ -122,11 +126,11 @@ class Warehouse:
             return []
         part = spec.partition
         touched_parts = batch.select(part)
-        if spec.keys_move:
-            moved_from = old.select(*keys, part).join(batch_keys, keys, "left_semi").select(part)
-            touched_parts = touched_parts.unionByName(moved_from)
+        if spec.keys_move and moved_from is None:
+            older = old.select(*keys, part).join(batch_keys, keys, "left_semi").select(part)
+            touched_parts = touched_parts.unionByName(older)
         # Bounded by the number of partitions (days), not by rows.
-        touched = [r[0] for r in touched_parts.distinct().collect()]
+        touched = sorted({r[0] for r in touched_parts.distinct().collect()} | set(moved_from or []))
         if not touched:
             return []
         merged = (
