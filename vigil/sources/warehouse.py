@@ -56,12 +56,15 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
+    def try_read(self, name: str) -> DataFrame | None:
+        """The table, or None when it has not been written yet."""
         try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
+            return self.spark.read.parquet(self.path(name))
         except AnalysisException:
-            return False
+            return None
+
+    def exists(self, name: str) -> bool:
+        return self.try_read(name) is not None
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -114,10 +117,10 @@ class Warehouse:
         """
         spec = TABLES[name]
         keys = list(spec.key)
-        if not self.exists(name):
+        old = self.try_read(name)
+        if old is None:
             self.overwrite(name, batch)
             return []
-        old = self.read(name)
         batch = batch.select(*old.columns).checkpoint()
         batch_keys = batch.select(*keys)
         if spec.partition is None:
