@@ -163,8 +163,10 @@ def run_etl(
     as_of: dt.datetime | str,
     mode: str = QUARANTINE,
     export_dir: str | None = None,
+    export: bool = True,
 ) -> EtlResult:
-    """Run every stage over all of ``check_log``; see the module docstring."""
+    """Run every stage over all of ``check_log``; see the module docstring.
+    ``export=False`` skips the CSV exports."""
     if mode not in (STRICT, QUARANTINE):
         raise ValueError(f"mode must be {STRICT!r} or {QUARANTINE!r}, not {mode!r}")
     result = EtlResult(warehouse)
@@ -181,7 +183,8 @@ def run_etl(
     result.counts["fact_check_rows"] = load_fact_checks(warehouse, cleaned, mode)
     result.counts["fact_metric_rows"] = load_fact_metrics(warehouse, daily, mode)
     result.counts["rejected_rows"] = warehouse.read("quarantine_checks").count() if mode == QUARANTINE else 0
-    result.exports = export_reports(warehouse, export_dir or warehouse.path("exports"))
+    if export:
+        result.exports = export_reports(warehouse, export_dir or warehouse.path("exports"))
     return result
 
 

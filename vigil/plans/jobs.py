@@ -1,11 +1,14 @@
 """Job entry points: each takes a SparkSession and the folder holding the
 landed tables (``<name>.parquet``) and returns the job's result DataFrame.
 
-Reports are planned lazily over the star derived from the landed tables
-(``Star.from_sources``), so one Catalyst plan covers cleaning, roll-up,
-reference checks and the report. Jobs whose purpose is to write (the batch
-run, the loads, the exports) write a fresh warehouse below the session's
-checkpoint folder and return what they wrote, read back.
+Reports read the warehouse built by the batch run from the landed tables:
+the first report of a session for a given folder and ``as_of`` runs the batch
+run into a fresh folder below the session's checkpoint directory, later ones
+only read its small fact and dimension tables (with partition pruning on the
+day). ``source_star`` derives the same star lazily instead, as one Catalyst
+plan from the raw checks, for one-off analyses. Jobs whose purpose is to
+write (the batch run, the loads, the exports) write their own fresh warehouse
+and return what they wrote, read back.
 
 ``AS_OF`` is the reporting instant of the landed data set; every job accepts
 another ``as_of``.
@@ -63,6 +66,29 @@ def source_star(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str =
     )
 
 
+_REPORT_WAREHOUSES: dict[tuple, str] = {}
+
+
+def report_star(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = AS_OF) -> Star:
+    """Star of the warehouse built from ``tables_dir`` at ``as_of``, built by
+    the batch run on first use in this session."""
+    key = (id(spark.sparkContext), tables_dir.rstrip("/"), str(as_of))
+    root = _REPORT_WAREHOUSES.get(key)
+    if root is None or not Warehouse(spark, root).exists("fact_api_metrics"):
+        warehouse = new_warehouse(spark, "reports")
+        run_etl(
+            tables.read_check_log(spark, tables_dir),
+            tables.read_monitor_config(spark, tables_dir),
+            tables.read_api_catalog(spark, tables_dir),
+            warehouse,
+            as_of,
+            QUARANTINE,
+            export=False,
+        )
+        root = _REPORT_WAREHOUSES[key] = warehouse.root
+    return Star.from_warehouse(Warehouse(spark, root))
+
+
 def busiest_service(spark: SparkSession, tables_dir: str) -> str | None:
     """The service name with the most raw checks (ties: smallest name); the
     default subject of the per-service views."""
@@ -213,11 +239,11 @@ def warehouse_ready_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_join_job(spark, tables_dir, as_of=AS_OF):
-    return reports.star_join(source_star(spark, tables_dir, as_of).rows())
+    return reports.star_join(report_star(spark, tables_dir, as_of).rows())
 
 
 def leaderboard_job(spark, tables_dir, as_of=AS_OF):
-    return reports.leaderboard(source_star(spark, tables_dir, as_of).rows())
+    return reports.leaderboard(report_star(spark, tables_dir, as_of).rows())
 
 
 def top3_job(spark, tables_dir, as_of=AS_OF):
@@ -225,35 +251,35 @@ def top3_job(spark, tables_dir, as_of=AS_OF):
 
 
 def health_score_ranking_job(spark, tables_dir, as_of=AS_OF):
-    return reports.health_score_ranking(source_star(spark, tables_dir, as_of).rows())
+    return reports.health_score_ranking(report_star(spark, tables_dir, as_of).rows())
 
 
 def sla_ranking_job(spark, tables_dir, as_of=AS_OF):
-    return reports.sla_ranking(source_star(spark, tables_dir, as_of).rows())
+    return reports.sla_ranking(report_star(spark, tables_dir, as_of).rows())
 
 
 def reliability_ranking_job(spark, tables_dir, as_of=AS_OF):
-    return reports.reliability_ranking(source_star(spark, tables_dir, as_of).rows())
+    return reports.reliability_ranking(report_star(spark, tables_dir, as_of).rows())
 
 
 def top_reliable_apis_job(spark, tables_dir, as_of=AS_OF, limit=TOP_LIMIT):
-    return reports.top_reliable_apis(source_star(spark, tables_dir, as_of).rows(), limit)
+    return reports.top_reliable_apis(report_star(spark, tables_dir, as_of).rows(), limit)
 
 
 def least_reliable_apis_job(spark, tables_dir, as_of=AS_OF, limit=TOP_LIMIT):
-    return reports.least_reliable_apis(source_star(spark, tables_dir, as_of).rows(), limit)
+    return reports.least_reliable_apis(report_star(spark, tables_dir, as_of).rows(), limit)
 
 
 def fastest_apis_job(spark, tables_dir, as_of=AS_OF, limit=TOP_LIMIT):
-    return reports.fastest_apis(source_star(spark, tables_dir, as_of).rows(), limit)
+    return reports.fastest_apis(report_star(spark, tables_dir, as_of).rows(), limit)
 
 
 def slowest_apis_job(spark, tables_dir, as_of=AS_OF, limit=TOP_LIMIT):
-    return reports.slowest_apis(source_star(spark, tables_dir, as_of).rows(), limit)
+    return reports.slowest_apis(report_star(spark, tables_dir, as_of).rows(), limit)
 
 
 def monthly_report_job(spark, tables_dir, as_of=AS_OF):
-    return reports.monthly_report(source_star(spark, tables_dir, as_of).rows())
+    return reports.monthly_report(report_star(spark, tables_dir, as_of).rows())
 
 
 def monthly_labels_job(spark, tables_dir, as_of=AS_OF):
@@ -263,7 +289,7 @@ def monthly_labels_job(spark, tables_dir, as_of=AS_OF):
 def api_summary_job(spark, tables_dir, as_of=AS_OF, api_name=None):
     """Summary of one service; by default the one with the most checks."""
     name = api_name if api_name is not None else busiest_service(spark, tables_dir)
-    return reports.api_summary(source_star(spark, tables_dir, as_of).rows(), name)
+    return reports.api_summary(report_star(spark, tables_dir, as_of).rows(), name)
 
 
 def api_summary_labels_job(spark, tables_dir, as_of=AS_OF, api_name=None):
@@ -271,51 +297,51 @@ def api_summary_labels_job(spark, tables_dir, as_of=AS_OF, api_name=None):
 
 
 def reliability_trends_job(spark, tables_dir, as_of=AS_OF, api_name=None):
-    return reports.reliability_trends(source_star(spark, tables_dir, as_of).rows(), api_name)
+    return reports.reliability_trends(report_star(spark, tables_dir, as_of).rows(), api_name)
 
 
 def response_time_trends_job(spark, tables_dir, as_of=AS_OF, api_name=None):
-    return reports.response_time_trends(source_star(spark, tables_dir, as_of).rows(), api_name)
+    return reports.response_time_trends(report_star(spark, tables_dir, as_of).rows(), api_name)
 
 
 def trend_data_job(spark, tables_dir, as_of=AS_OF, api="All", days=S.DEFAULT_TRAILING_DAYS):
-    return reports.trend_data(source_star(spark, tables_dir, as_of).rows(), api, days, as_of)
+    return reports.trend_data(report_star(spark, tables_dir, as_of).rows(), api, days, as_of)
 
 
 def export_sla_scores_job(spark, tables_dir, as_of=AS_OF):
-    return reports.export_scores(source_star(spark, tables_dir, as_of).rows(), "sla_score")
+    return reports.export_scores(report_star(spark, tables_dir, as_of).rows(), "sla_score")
 
 
 def export_health_scores_job(spark, tables_dir, as_of=AS_OF):
-    return reports.export_scores(source_star(spark, tables_dir, as_of).rows(), "health_score")
+    return reports.export_scores(report_star(spark, tables_dir, as_of).rows(), "health_score")
 
 
 def export_reliability_scores_job(spark, tables_dir, as_of=AS_OF):
-    return reports.export_scores(source_star(spark, tables_dir, as_of).rows(), "reliability_score")
+    return reports.export_scores(report_star(spark, tables_dir, as_of).rows(), "reliability_score")
 
 
 def daily_fleet_means_job(spark, tables_dir, as_of=AS_OF):
-    return reports.daily_fleet_means(source_star(spark, tables_dir, as_of).rows())
+    return reports.daily_fleet_means(report_star(spark, tables_dir, as_of).rows())
 
 
 def service_status_job(spark, tables_dir, as_of=AS_OF):
-    return reports.service_status(source_star(spark, tables_dir, as_of).rows())
+    return reports.service_status(report_star(spark, tables_dir, as_of).rows())
 
 
 # Dashboard and explorer -----------------------------------------------------------
 
 
 def dashboard_kpis_job(spark, tables_dir, as_of=AS_OF, api="All", days=S.DEFAULT_TRAILING_DAYS):
-    return dashboard.dashboard_kpis(source_star(spark, tables_dir, as_of).rows(), api, days, as_of)
+    return dashboard.dashboard_kpis(report_star(spark, tables_dir, as_of).rows(), api, days, as_of)
 
 
 def status_counts_job(spark, tables_dir, as_of=AS_OF):
-    star = source_star(spark, tables_dir, as_of)
+    star = report_star(spark, tables_dir, as_of)
     return dashboard.status_counts(star.rows(), star.dim_api)
 
 
 def dashboard_summary_job(spark, tables_dir, as_of=AS_OF, api="All", days=S.DEFAULT_TRAILING_DAYS):
-    star = source_star(spark, tables_dir, as_of)
+    star = report_star(spark, tables_dir, as_of)
     return dashboard.dashboard_summary(star.rows(), star.dim_api, api, days, as_of)
 
 
@@ -324,25 +350,25 @@ def dashboard_labels_job(spark, tables_dir, as_of=AS_OF, api="All", days=S.DEFAU
 
 
 def latest_day_status_job(spark, tables_dir, as_of=AS_OF):
-    return dashboard.latest_day_status(source_star(spark, tables_dir, as_of).rows())
+    return dashboard.latest_day_status(report_star(spark, tables_dir, as_of).rows())
 
 
 def latest_per_service_job(spark, tables_dir, as_of=AS_OF):
-    return dashboard.latest_per_service(source_star(spark, tables_dir, as_of).rows())
+    return dashboard.latest_per_service(report_star(spark, tables_dir, as_of).rows())
 
 
 def explorer_list_job(spark, tables_dir, as_of=AS_OF, sort_by="Health Score"):
-    return dashboard.explorer_list(source_star(spark, tables_dir, as_of).rows(), sort_by)
+    return dashboard.explorer_list(report_star(spark, tables_dir, as_of).rows(), sort_by)
 
 
 def explorer_search_job(spark, tables_dir, as_of=AS_OF, search="pay|geo"):
-    return dashboard.explorer_search(source_star(spark, tables_dir, as_of).rows(), search)
+    return dashboard.explorer_search(report_star(spark, tables_dir, as_of).rows(), search)
 
 
 def recent_checks_job(spark, tables_dir, as_of=AS_OF, api_name=None, limit=RECENT_CHECKS_LIMIT):
     """Latest checks of one service by check key; by default the busiest."""
     name = api_name if api_name is not None else busiest_service(spark, tables_dir)
-    star = source_star(spark, tables_dir, as_of)
+    star = report_star(spark, tables_dir, as_of)
     return dashboard.recent_checks(star.fact_api_checks, star.dim_api, star.dim_date, name, limit)
 
 
@@ -353,7 +379,7 @@ def recent_check_labels_job(spark, tables_dir, as_of=AS_OF, api_name=None, limit
 def recent_checks_by_time_job(spark, tables_dir, as_of=AS_OF, api_name=None, limit=RECENT_CHECKS_LIMIT):
     """Latest checks of one service by check time; by default the busiest."""
     name = api_name if api_name is not None else busiest_service(spark, tables_dir)
-    star = source_star(spark, tables_dir, as_of)
+    star = report_star(spark, tables_dir, as_of)
     return dashboard.recent_checks_by_time(star.fact_api_checks, star.dim_api, name, limit)
 
 
