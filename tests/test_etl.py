@@ -89,3 +89,19 @@ def test_empty_input_keeps_previous_cleaned_table(etl_once, spark):
     catalog = spark.createDataFrame([], "api_name string, api_url string, api_category string")
     run_etl(empty, config, catalog, result.warehouse, AS_OF)
     assert as_bag(rows(result.warehouse.read("cleaned_checks"))) == before["cleaned_checks"]
+
+
+def test_first_run_without_rows_leaves_readable_empty_tables(spark, tmp_path):
+    empty = spark.createDataFrame([], S.CHECK_LOG_SCHEMA)
+    config = spark.createDataFrame([(1, "svc", None, None, "name")], "position int, api_name string, api_url string, api_category string, item_kind string")
+    catalog = spark.createDataFrame([], "api_name string, api_url string, api_category string")
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    result = run_etl(empty, config, catalog, warehouse, AS_OF)
+    assert result.counts["fact_metric_rows"] == 0 and result.exports["leaderboard"] == 0
+    for table in WAREHOUSE_TABLES:
+        assert warehouse.read(table).columns
+    from vigil.operators import dashboard
+    from vigil.plans.model import Star
+
+    star = Star.from_warehouse(warehouse)
+    assert tuple(dashboard.status_counts(star.rows(), star.dim_api).first()) == (1, 1, 0, 0)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -60,10 +61,15 @@ def load_cleaned(warehouse: Warehouse, check_log: DataFrame, as_of: dt.datetime
     row counts are observed during the write instead of by extra scans.
     """
     if check_log.isEmpty():
-        log.warning("no raw checks; the cleaned table is left as it was")
+        if not warehouse.exists("cleaned_checks"):
+            # A first run without input still leaves a typed, empty table.
+            warehouse.overwrite("cleaned_checks", clean_checks(check_log, as_of, lineage=True))
+        else:
+            log.warning("no raw checks; the cleaned table is left as it was")
         return {"raw_rows": 0, "cleaned_rows": 0, "timestamps_filled": 0}
-    raw_seen = Observation("raw_checks")
-    cleaned_seen = Observation("cleaned_checks")
+    run = uuid.uuid4().hex
+    raw_seen = Observation(f"raw_checks_{run}")
+    cleaned_seen = Observation(f"cleaned_checks_{run}")
     observed = check_log.observe(raw_seen, F.count(F.lit(1)).alias("rows"))
     cleaned = clean_checks(observed, as_of, lineage=True).observe(
         cleaned_seen,
@@ -141,7 +147,7 @@ def export_reports(warehouse: Warehouse, export_dir: str) -> dict[str, int]:
     written: dict[str, int] = {}
     try:
         for name, frame in report_frames(star).items():
-            seen = Observation(f"export_{name}")
+            seen = Observation(f"export_{name}_{uuid.uuid4().hex}")
             (
                 frame.observe(seen, F.count(F.lit(1)).alias("rows"))
                 .write.mode("overwrite")

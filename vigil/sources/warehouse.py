@@ -15,11 +15,14 @@ storage rather than by re-reading them.
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.session import checkpoint_root
 
@@ -56,18 +59,35 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _schema_marker(self, name: str) -> str:
+        # Folders starting with "_" are skipped by the Parquet reader.
+        return f"{self.path(name)}/_schema"
+
     def try_read(self, name: str) -> DataFrame | None:
-        """The table, or None when it has not been written yet."""
+        """The table, or None when it has not been written yet. A table
+        written without rows is read back, empty, with the schema it was
+        written with."""
         try:
             return self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            pass
+        try:
+            text = self.spark.read.text(self._schema_marker(name)).first()
         except AnalysisException:
             return None
+        if text is None:
+            return None
+        schema = T.StructType.fromJson(json.loads(text[0]))
+        return self.spark.createDataFrame([], schema)
 
     def exists(self, name: str) -> bool:
         return self.try_read(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        df = self.try_read(name)
+        if df is None:
+            raise FileNotFoundError(f"table {name} has not been written under {self.root}")
+        return df
 
     def _writer(self, df: DataFrame, name: str, mode: str, dynamic: bool):
         spec = TABLES[name]
@@ -82,8 +102,30 @@ class Warehouse:
         return writer
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace the whole table."""
-        self._writer(df, name, "overwrite", dynamic=False).parquet(self.path(name))
+        """Replace the whole table. Without rows, its schema is kept next to
+        it, so that the empty table can still be read."""
+        written = Observation(f"write_{name}_{uuid.uuid4().hex}")
+        counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        self._writer(counted, name, "overwrite", dynamic=False).parquet(self.path(name))
+        if self._wrote_nothing(written, name):
+            (
+                self.spark.createDataFrame([(df.schema.json(),)], "schema string")
+                .coalesce(1)
+                .write.mode("overwrite")
+                .text(self._schema_marker(name))
+            )
+
+    def _wrote_nothing(self, written: Observation, name: str) -> bool:
+        try:
+            return written.get["rows"] == 0
+        except Exception:
+            # A plan the optimizer proved empty carries no metrics: look at
+            # what was written instead.
+            try:
+                self.spark.read.parquet(self.path(name)).schema
+                return False
+            except AnalysisException:
+                return True
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows; the caller guarantees their keys are new."""
