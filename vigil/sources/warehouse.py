@@ -148,14 +148,17 @@ class Warehouse:
                 .parquet(f"{self.path(name)}/{spec.partition}={value}")
             )
 
-    def upsert(self, name: str, batch: DataFrame, moved_from: list | None = None) -> list:
+    def upsert(
+        self, name: str, batch: DataFrame, moved_from: list | None = None, retired: DataFrame | None = None
+    ) -> list:
         """Insert or replace ``batch`` rows by the table key.
 
         For a table whose keys may move between partitions, the partitions
         that hold older copies of the batch keys are found by a semi join of
         the table's key column with the batch keys, unless the caller already
-        knows them and passes ``moved_from``. Returns the partitions rewritten
-        (empty for unpartitioned tables).
+        knows them and passes ``moved_from``. Keys in ``retired`` (same key
+        columns) are removed from the partitions rewritten. Returns the
+        partitions rewritten (empty for unpartitioned tables).
         """
         spec = TABLES[name]
         keys = list(spec.key)
@@ -165,6 +168,8 @@ class Warehouse:
             return []
         batch = batch.select(*old.columns).checkpoint()
         batch_keys = batch.select(*keys)
+        if retired is not None:
+            batch_keys = batch_keys.unionByName(retired.select(*keys))
         if spec.partition is None:
             merged = old.join(batch_keys, keys, "left_anti").unionByName(batch).checkpoint()
             self.overwrite(name, merged)
