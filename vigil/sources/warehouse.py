@@ -159,6 +159,10 @@ class Warehouse:
         knows them and passes ``moved_from``. Keys in ``retired`` (same key
         columns) are removed from the partitions rewritten. Returns the
         partitions rewritten (empty for unpartitioned tables).
+
+        ``batch`` is read several times; it should be cheap to recompute (read
+        from a table, or checkpointed by the caller). Only the merged rows are
+        checkpointed, because they are read from the files being replaced.
         """
         spec = TABLES[name]
         keys = list(spec.key)
@@ -166,7 +170,7 @@ class Warehouse:
         if old is None:
             self.overwrite(name, batch)
             return []
-        batch = batch.select(*old.columns).checkpoint()
+        batch = batch.select(*old.columns)
         batch_keys = batch.select(*keys)
         if retired is not None:
             batch_keys = batch_keys.unionByName(retired.select(*keys))
