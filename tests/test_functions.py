@@ -115,3 +115,34 @@ def test_response_size(spark):
     df = spark.createDataFrame([(c, b) for c, b, _ in cases], "c string, b string")
     got = [r[0] for r in df.select(response_size(F.col("c"), F.col("b"))).collect()]
     assert got == [e for _, _, e in cases]
+
+
+def test_round2_on_tie_heavy_values(spark):
+    got = one(spark, round2(F.col("x")), "x double", [1.005, 0.285, 2.675, 3.125])
+    assert got == [1.0, 0.28, 2.68, 3.13]
+
+
+@pytest.mark.parametrize(
+    "checks,available,successful,latency,expected",
+    [
+        # uptime 100, SLA 90: reliability 0.7 * 100 + 0.3 * 90
+        (10, 10, 9, 50.0, {"uptime_percentage": 100.0, "sla_score": 90.0, "reliability_score": 97.0}),
+        # uptime 98.5, SLA 95
+        (200, 197, 190, 0.0, {"uptime_percentage": 98.5, "sla_score": 95.0, "reliability_score": 97.45}),
+        # error rate 10, latency 500: health 100 - 15 - 5
+        (10, 9, 9, 500.0, {"error_rate": 10.0, "health_score": 80.0}),
+        # no errors, latency 100: health 100 - 0 - 1
+        (4, 4, 4, 100.0, {"error_rate": 0.0, "health_score": 99.0}),
+        # no latency reading at all
+        (3, 0, 0, None, {"average_response_time": 0.0, "health_score": 0.0}),
+    ],
+)
+def test_kpi_formulas_on_literal_counts(spark, checks, available, successful, latency, expected):
+    from vigil.operators.metrics import kpis_from_counts
+
+    counts = spark.createDataFrame(
+        [("svc", dt.date(2026, 3, 1), checks, available, successful, latency)],
+        "api_name string, date date, checks long, available long, successful long, mean_latency double",
+    )
+    row = kpis_from_counts(counts).first().asDict()
+    assert {k: row[k] for k in expected} == expected
