@@ -66,15 +66,18 @@ def source_star(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str =
     )
 
 
-_REPORT_WAREHOUSES: dict[tuple, str] = {}
+# Report warehouses of this process, by (session, tables folder, as_of). Each
+# is written once into its own fresh folder and never changed afterwards, so
+# its star (and the file listings behind it) can be reused by every report.
+_REPORT_STARS: dict[tuple, Star] = {}
 
 
 def report_star(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = AS_OF) -> Star:
     """Star of the warehouse built from ``tables_dir`` at ``as_of``, built by
     the batch run on first use in this session."""
     key = (id(spark.sparkContext), tables_dir.rstrip("/"), str(as_of))
-    root = _REPORT_WAREHOUSES.get(key)
-    if root is None or not Warehouse(spark, root).exists("fact_api_metrics"):
+    star = _REPORT_STARS.get(key)
+    if star is None:
         warehouse = new_warehouse(spark, "reports")
         run_etl(
             tables.read_check_log(spark, tables_dir),
@@ -85,16 +88,22 @@ def report_star(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str =
             QUARANTINE,
             export=False,
         )
-        root = _REPORT_WAREHOUSES[key] = warehouse.root
-    return Star.from_warehouse(Warehouse(spark, root))
+        star = _REPORT_STARS[key] = Star.from_warehouse(warehouse)
+    return star
+
+
+_BUSIEST: dict[tuple, str | None] = {}
 
 
 def busiest_service(spark: SparkSession, tables_dir: str) -> str | None:
     """The service name with the most raw checks (ties: smallest name); the
-    default subject of the per-service views."""
-    counts = tables.read_table(spark, tables_dir, "check_log", ["api_name"]).filter(F.col("api_name").isNotNull())
-    top = counts.groupBy("api_name").count().orderBy(F.col("count").desc(), "api_name").first()
-    return top["api_name"] if top else None
+    default subject of the per-service views. Looked up once per session."""
+    key = (id(spark.sparkContext), tables_dir.rstrip("/"))
+    if key not in _BUSIEST:
+        counts = tables.read_table(spark, tables_dir, "check_log", ["api_name"]).filter(F.col("api_name").isNotNull())
+        top = counts.groupBy("api_name").count().orderBy(F.col("count").desc(), "api_name").first()
+        _BUSIEST[key] = top["api_name"] if top else None
+    return _BUSIEST[key]
 
 
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
