@@ -98,10 +98,13 @@ def load_dimensions(
     warehouse.upsert("dim_date", build_dim_date(warehouse.spark, as_of))
 
 
-def load_fact_checks(warehouse: Warehouse, cleaned: DataFrame, mode: str = QUARANTINE) -> int:
+def load_fact_checks(
+    warehouse: Warehouse, cleaned: DataFrame, mode: str = QUARANTINE, dims: tuple[DataFrame, DataFrame] | None = None
+) -> int:
     """Reference-check cleaned checks and upsert the accepted ones into
-    fact_api_checks. Strict mode refuses the batch before any write."""
-    checked = check_references_of_checks(cleaned, *warehouse_dimensions(warehouse))
+    fact_api_checks. Strict mode refuses the batch before any write. ``dims``
+    are the hinted dimensions when the caller already holds them."""
+    checked = check_references_of_checks(cleaned, *(dims or warehouse_dimensions(warehouse)))
     rejects = orphan_checks(checked)
     if mode == STRICT:
         require_no_orphans(rejects, "fact_api_checks")
@@ -113,10 +116,12 @@ def load_fact_checks(warehouse: Warehouse, cleaned: DataFrame, mode: str = QUARA
     return rows
 
 
-def load_fact_metrics(warehouse: Warehouse, daily: DataFrame, mode: str = QUARANTINE) -> int:
+def load_fact_metrics(
+    warehouse: Warehouse, daily: DataFrame, mode: str = QUARANTINE, dims: tuple[DataFrame, DataFrame] | None = None
+) -> int:
     """Reference-check daily rows and upsert the accepted ones into
     fact_api_metrics; rows of other days are never deleted."""
-    checked = check_references_of_daily(daily, *warehouse_dimensions(warehouse))
+    checked = check_references_of_daily(daily, *(dims or warehouse_dimensions(warehouse)))
     rejects = orphan_daily(checked)
     if mode == STRICT:
         require_no_orphans(rejects, "fact_api_metrics")
@@ -181,13 +186,13 @@ def run_etl(
     load_dimensions(warehouse, monitor_config, api_catalog, as_of)
     cleaned = warehouse.read("cleaned_checks")
     daily = warehouse.read("daily_metrics")
+    dims = warehouse_dimensions(warehouse)
     if mode == STRICT:
         # Both facts are checked before either is written.
-        dims = warehouse_dimensions(warehouse)
         require_no_orphans(orphan_checks(check_references_of_checks(cleaned, *dims)), "fact_api_checks")
         require_no_orphans(orphan_daily(check_references_of_daily(daily, *dims)), "fact_api_metrics")
-    result.counts["fact_check_rows"] = load_fact_checks(warehouse, cleaned, mode)
-    result.counts["fact_metric_rows"] = load_fact_metrics(warehouse, daily, mode)
+    result.counts["fact_check_rows"] = load_fact_checks(warehouse, cleaned, mode, dims)
+    result.counts["fact_metric_rows"] = load_fact_metrics(warehouse, daily, mode, dims)
     result.counts["rejected_rows"] = warehouse.read("quarantine_checks").count() if mode == QUARANTINE else 0
     if export:
         result.exports = export_reports(warehouse, export_dir or warehouse.path("exports"))
