@@ -36,6 +36,11 @@ LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012
 NUMBER = re.compile(r"(?<![0-9])[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+")
 # Numbers are similar when their last seven digits agree.
 TAIL = 7
+# Share of entities whose form no pattern accepts.
+MISSED = 0.1
+# The field starts from the belief that similar numbers are the same entity, as
+# firm as this many pairs of each label would make it.
+AGREEING_PAIRS = 100
 
 
 def emails(text: str) -> Iterator[Span]:
@@ -112,10 +117,9 @@ class Numbers:
 def potentials(prior: np.ndarray, chain: np.ndarray, skip: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log potentials from counts of labels, of neighbouring labels and of
     labels of similar numbers: how much likelier a pair is than by chance. Each
-    factor is fitted by itself (piecewise), with one pseudo-count per cell, and
-    similar numbers start from the belief that they are the same entity."""
+    factor is fitted by itself (piecewise), with one pseudo-count per cell."""
     pairs = []
-    for counts, agree in ((chain, 0), (skip, 20)):
+    for counts, agree in ((chain, 0), (skip, AGREEING_PAIRS)):
         joint = counts + counts.T + np.ones_like(counts) + agree * np.eye(len(counts))
         joint = joint / joint.sum()
         pairs.append(np.log(joint / np.outer(joint.sum(1), joint.sum(0))))
@@ -126,6 +130,7 @@ def beliefs(numbers: Numbers, weights: tuple[np.ndarray, np.ndarray, np.ndarray]
     """Label probabilities of each number by damped loopy message passing."""
     prior, *pairs = weights
     own = np.tile(prior, (len(numbers.spans), 1))
+    own[:, 1:] += np.log(MISSED)
     sure = numbers.known >= 0
     own[sure] = -50.0
     own[sure, numbers.known[sure]] = 0.0
