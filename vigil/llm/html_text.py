@@ -90,6 +90,10 @@ class Blocks(HTMLParser):
             if tag in INLINE and self._open[i][0] not in INLINE:
                 break  # an inline end tag closes nothing around its block
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read anything that begins with <![ as a comment."""
+        return self.parse_bogus_comment(i, 0)
+
     def handle_data(self, data: str) -> None:
         if self._kind != "silent":
             self._parts.append(data)
@@ -136,6 +140,18 @@ def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, least: int) -> np.nda
     return np.cumsum(edge[:-1]) > 0
 
 
+def unique_run(words: list[str], covered: np.ndarray) -> str:
+    """A block's words without its covered stretches. A short covered stretch at
+    the edge of a block belongs to what repeats beside it, and stays."""
+    if covered.all():
+        return ""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], covered.view(np.int8), [0]])))
+    keep = ~covered
+    for start, end in edges.reshape(-1, 2):
+        keep[start:end] = end - start < LEAST_TOKENS
+    return " ".join(w for w, k in zip(words, keep) if k)
+
+
 def _main_texts(group: pd.DataFrame) -> pd.DataFrame:
     """Main text of the pages of one group of a host."""
     words, owner, spans = [], [], []
@@ -153,7 +169,7 @@ def _main_texts(group: pd.DataFrame) -> pd.DataFrame:
         if kind == "article":
             lines[page].append(" ".join(words[start:end]))
         elif kind == "open" and not has_article[page]:
-            unique = " ".join(w for w, c in zip(words[start:end], covered[start:end]) if not c)
+            unique = unique_run(words[start:end], covered[start:end])
             lines[page] += [unique] if unique else []
     return pd.DataFrame({"page_id": group["page_id"], "url": group["url"], "text": ["\n".join(x) for x in lines]})
 

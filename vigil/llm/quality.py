@@ -103,7 +103,7 @@ def votes(model: Model, counts: np.ndarray) -> np.ndarray:
     close = _unit(_weighted(counts, model.idf) @ model.axes) @ model.vectors.T
     most = min(model.settings.neighbours, close.shape[1])
     best = np.argpartition(-close, most - 1, axis=1)[:, :most]
-    weight = np.maximum(np.take_along_axis(close, best, axis=1), 1e-6) ** 8
+    weight = np.maximum(np.take_along_axis(close, best, axis=1), 0.01) ** 8
     return (weight * model.labels[best]).sum(axis=1) / weight.sum(axis=1)
 
 
