@@ -37,8 +37,8 @@ CHROME_NAMES = re.compile(
 
 # Stretches of fewer tokens are not boilerplate, whoever repeats them.
 LEAST_TOKENS = 8
-# Pages of a host are compared in groups of about this many characters.
-GROUP_CHARS = 8_000_000
+# Pages of a host are compared in groups of about this many characters of markup.
+GROUP_CHARS = 4_000_000
 BLANKS = re.compile(r"\s+")
 
 
@@ -184,27 +184,31 @@ def main_text(pages: DataFrame, group_chars: int = GROUP_CHARS) -> DataFrame:
     are reported again. An empty table gives an empty result.
 
     A large host is dealt at random over groups of about ``group_chars``
-    characters: what a fair share of its pages repeats shows in every group.
+    characters of markup: what a fair share of its pages repeats shows in every group.
     """
     fields = [("page_id", pa.int64()), ("url", pa.string()), ("texts", pa.list_(pa.string())),
-              ("kinds", pa.list_(pa.string())), ("chars", pa.int64())]
+              ("kinds", pa.list_(pa.string())), ("bucket", pa.string())]
 
-    def parse(page_id: int | None, url: str | None, html: str | None) -> Iterator[tuple]:
-        found = blocks(html)
-        yield page_id, url, [t for t, _ in found], [k for _, k in found], sum(len(t) for t, _ in found)
+    def parse(page_id: int | None, url: str | None, html: str | None, bucket: str) -> Iterator[tuple]:
+        found = [b for b in blocks(html) if b[1] != "chrome"]
+        yield page_id, url, [t for t, _ in found], [k for _, k in found], bucket
 
-    parsed = staged(
-        pages.select(F.col("page_id").cast("long"), "url", "html")
-        .mapInArrow(per_row(parse, pa.schema(fields), 1000),
-                    "page_id long, url string, texts array<string>, kinds array<string>, chars long")
-        .withColumn("host", F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1), F.lit("")))),
-        "page-blocks",
+    rows = pages.select(
+        F.col("page_id").cast("long"), "url", "html",
+        F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1), F.lit(""))).alias("host"),
+    )
+    large = staged(
+        rows.groupBy("host").agg(F.ceil(F.sum(F.length("html")) / group_chars).alias("groups")).filter("groups > 1"),
+        "large-hosts",
     )
-    groups = parsed.groupBy("host").agg(F.ceil(F.sum("chars") / group_chars).alias("groups"))
-    dealt = parsed.join(groups, "host").withColumn(
-        "group", F.pmod(F.xxhash64("page_id", "url"), F.greatest("groups", F.lit(1))))
+    group = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
     return (
-        dealt.select("page_id", "url", "texts", "kinds", "host", "group").groupBy("host", "group")
-        .applyInPandas(lambda g: _main_texts(g), "page_id long, url string, text string")
+        rows.join(large, "host", "left")
+        # One string, so that the groups of a host are dealt to different tasks.
+        .select("page_id", "url", "html", F.concat_ws(" ", "host", group).alias("bucket"))
+        .mapInArrow(per_row(parse, pa.schema(fields), 1000),
+                    "page_id long, url string, texts array<string>, kinds array<string>, bucket string")
+        .groupBy("bucket")
+        .applyInPandas(_main_texts, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )
