@@ -19,8 +19,13 @@ CASES = {
     "checks_from_responses": (jobs.checks_from_responses_job, R.CHECKS_FROM_RESPONSES_SQL),
     "build_dim_api": (jobs.build_dim_api_job, R.BUILD_DIM_API_SQL),
     "orphan_checks": (jobs.orphan_checks_job, R.ORPHAN_CHECKS_SQL),
+    "failure_causes": (jobs.failure_causes_job, R.FAILURE_CAUSES_SQL),
+    "latency_percentiles": (jobs.latency_percentiles_job, R.LATENCY_PERCENTILES_SQL),
+    "sla_ranking": (jobs.sla_ranking_job, R.SLA_RANKING_SQL),
+    "reliability_ranking": (jobs.reliability_ranking_job, R.RELIABILITY_RANKING_SQL),
+    "response_time_trends": (jobs.response_time_trends_job, R.RESPONSE_TIME_TRENDS_SQL),
+    "load_fact_metrics": (jobs.load_fact_metrics_job, R.FACT_API_METRICS_SQL),
     "orphan_daily_metrics": (jobs.orphan_daily_metrics_job, R.ORPHAN_DAILY_METRICS_SQL),
-    "build_dim_date": (jobs.build_dim_date_job, R.BUILD_DIM_DATE_SQL),
     "load_fact_checks": (jobs.load_fact_checks_job, R.LOAD_FACT_CHECKS_SQL),
     "etl_run": (jobs.etl_run_job, R.FACT_API_METRICS_SQL),
     "load_audit": (jobs.load_audit_job, R.LOAD_AUDIT_SQL),
@@ -51,7 +56,7 @@ CASES = {
 
 # Jobs that write a warehouse run once, on the small tables; the others also
 # run on the odd tables (nulls, repeated rows and keys).
-WRITERS = {"clean_checks", "daily_metrics", "build_dim_api", "load_fact_checks", "etl_run", "load_audit", "export_reports"}
+WRITERS = {"clean_checks", "load_fact_metrics", "daily_metrics", "build_dim_api", "load_fact_checks", "etl_run", "load_audit", "export_reports"}
 MATRIX = [(n, "small_dir") for n in sorted(CASES)] + [(n, "odd_dir") for n in sorted(CASES) if n not in WRITERS]
 
 

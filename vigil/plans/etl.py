@@ -109,7 +109,9 @@ def load_fact_checks(
     if mode == STRICT:
         require_no_orphans(rejects, "fact_api_checks")
     else:
-        warehouse.overwrite("quarantine_checks", rejects)
+        # Rejects of other batches stay, and what is accepted now leaves.
+        accepted = fact_checks_rows(checked).select(F.col("check_key").alias("monitoring_id"))
+        warehouse.upsert("quarantine_checks", rejects, retired=accepted)
     warehouse.upsert("fact_api_checks", fact_checks_rows(checked))
     rows = warehouse.read("fact_api_checks").count()
     log.info("fact_api_checks holds %d rows", rows)
@@ -126,7 +128,7 @@ def load_fact_metrics(
     if mode == STRICT:
         require_no_orphans(rejects, "fact_api_metrics")
     else:
-        warehouse.overwrite("quarantine_metrics", rejects)
+        warehouse.upsert("quarantine_metrics", rejects, retired=daily.select("api_name", "date"))
     warehouse.upsert("fact_api_metrics", fact_metrics_rows(checked))
     rows = warehouse.read("fact_api_metrics").count()
     log.info("fact_api_metrics holds %d rows", rows)
@@ -144,6 +146,19 @@ def report_frames(star: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Write a report as a CSV folder with a header, replacing an earlier one;
+    blanks at either end of a name are part of it."""
+    (
+        frame.write.mode("overwrite")
+        .option("header", "true")
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
 def export_reports(warehouse: Warehouse, export_dir: str) -> dict[str, int]:
     """Write the five reports as CSV folders with a header, replacing earlier
     ones. Rows keep their order: each report is globally sorted, so part files
@@ -153,13 +168,7 @@ def export_reports(warehouse: Warehouse, export_dir: str) -> dict[str, int]:
     try:
         for name, frame in report_frames(star).items():
             seen = Observation(f"export_{name}_{uuid.uuid4().hex}")
-            (
-                frame.observe(seen, F.count(F.lit(1)).alias("rows"))
-                .write.mode("overwrite")
-                .option("header", "true")
-                .option("dateFormat", "yyyy-MM-dd")
-                .csv(f"{export_dir.rstrip('/')}/{name}")
-            )
+            write_csv(frame.observe(seen, F.count(F.lit(1)).alias("rows")), f"{export_dir.rstrip('/')}/{name}")
             written[name] = int(seen.get["rows"])
     finally:
         star.unpersist()

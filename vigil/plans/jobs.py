@@ -5,8 +5,8 @@ Reports read the warehouse built by the batch run from the landed tables:
 the first report of a session for a given folder and ``as_of`` runs the batch
 run into a fresh folder below the session's checkpoint directory, later ones
 only read its small fact and dimension tables (with partition pruning on the
-day). ``source_star`` derives the same star lazily instead, as one Catalyst
-plan from the raw checks, for one-off analyses. Jobs whose purpose is to
+day). Once rows land in the tables, the next report builds a new one. Over a
+warehouse that is kept up to date elsewhere, call ``serve_reports_from``. Jobs whose purpose is to
 write (the batch run, the loads, the exports) write their own fresh warehouse
 and return what they wrote, read back.
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil import schemas as S
-from vigil.operators import dashboard, reports
+from vigil.operators import dashboard, diagnostics, reports
 from vigil.operators.cleaning import clean_checks, duplicate_checks, timestamp_spellings
 from vigil.operators.dimensions import build_dim_api, build_dim_date
 from vigil.operators.metrics import daily_metrics
@@ -44,6 +44,7 @@ from vigil.plans.etl import (
     load_fact_checks,
     load_fact_metrics,
     run_etl,
+    write_csv,
 )
 from vigil.plans.model import Star
 from vigil.session import fresh_work_dir
@@ -56,28 +57,30 @@ RECENT_CHECKS_LIMIT = 50
 TOP_LIMIT = 5
 
 
-def source_star(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = AS_OF) -> Star:
-    return Star.from_sources(
-        spark,
-        tables.read_check_log(spark, tables_dir),
-        tables.read_monitor_config(spark, tables_dir),
-        tables.read_api_catalog(spark, tables_dir),
-        as_of,
-    )
+# Report warehouses of this process, by (application, tables folder, as_of), each
+# with the version of the tables it was built from. A warehouse is written once
+# into its own fresh folder and never changed afterwards, so its star (and the
+# file listings behind it) can be reused by every report.
+_REPORT_STARS: dict[tuple, tuple[tuple, Star]] = {}
+_SOURCES = ("check_log", "monitor_config", "api_catalog")
+# Warehouses that reports read instead, by (application, tables folder).
+_SERVED: dict[tuple, Warehouse] = {}
 
 
-# Report warehouses of this process, by (session, tables folder, as_of). Each
-# is written once into its own fresh folder and never changed afterwards, so
-# its star (and the file listings behind it) can be reused by every report.
-_REPORT_STARS: dict[tuple, Star] = {}
+def serve_reports_from(warehouse: Warehouse, tables_dir: str) -> None:
+    """From now on, reports about ``tables_dir`` read this stored warehouse."""
+    _SERVED[warehouse.spark.sparkContext.applicationId, tables_dir.rstrip("/")] = warehouse
 
 
 def report_star(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = AS_OF) -> Star:
     """Star of the warehouse built from ``tables_dir`` at ``as_of``, built by
-    the batch run on first use in this session."""
-    key = (id(spark.sparkContext), tables_dir.rstrip("/"), str(as_of))
-    star = _REPORT_STARS.get(key)
-    if star is None:
+    the batch run on first use in this session and after rows have landed."""
+    place = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    if place in _SERVED:
+        return Star.from_warehouse(_SERVED[place])
+    version = tables.table_version(spark, tables_dir, _SOURCES)
+    built_from, star = _REPORT_STARS.get((*place, str(as_of)), (None, None))
+    if built_from != version:
         warehouse = new_warehouse(spark, "reports")
         run_etl(
             tables.read_check_log(spark, tables_dir),
@@ -88,22 +91,25 @@ def report_star(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str =
             QUARANTINE,
             export=False,
         )
-        star = _REPORT_STARS[key] = Star.from_warehouse(warehouse)
+        star = Star.from_warehouse(warehouse)
+        _REPORT_STARS[(*place, str(as_of))] = (version, star)
     return star
 
 
-_BUSIEST: dict[tuple, str | None] = {}
+_BUSIEST: dict[tuple, tuple[tuple, str | None]] = {}
 
 
 def busiest_service(spark: SparkSession, tables_dir: str) -> str | None:
     """The service name with the most raw checks (ties: smallest name); the
-    default subject of the per-service views. Looked up once per session."""
-    key = (id(spark.sparkContext), tables_dir.rstrip("/"))
-    if key not in _BUSIEST:
+    default subject of the per-service views. Looked up once per version of the
+    table."""
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    version = tables.table_version(spark, tables_dir, ["check_log"])
+    if _BUSIEST.get(key, (None,))[0] != version:
         counts = tables.read_table(spark, tables_dir, "check_log", ["api_name"]).filter(F.col("api_name").isNotNull())
         top = counts.groupBy("api_name").count().orderBy(F.col("count").desc(), "api_name").first()
-        _BUSIEST[key] = top["api_name"] if top else None
-    return _BUSIEST[key]
+        _BUSIEST[key] = (version, top["api_name"] if top else None)
+    return _BUSIEST[key][1]
 
 
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -164,10 +170,6 @@ def build_dim_api_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.read("dim_api")
 
 
-def build_dim_date_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return build_dim_date(spark, as_of)
-
-
 def _loaded_warehouse(spark: SparkSession, tables_dir: str, as_of, purpose: str) -> Warehouse:
     warehouse = new_warehouse(spark, purpose)
     load_cleaned(warehouse, tables.read_check_log(spark, tables_dir), as_of)
@@ -192,11 +194,29 @@ def load_fact_metrics_job(spark: SparkSession, tables_dir: str, as_of=AS_OF, mod
     return warehouse.read("fact_api_metrics").select(*S.FACT_METRICS_COLUMNS)
 
 
-def orphan_checks_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """Cleaned checks the fact load rejects, with the reason."""
+def _checked(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
+    """Cleaned checks with the reason why the fact load rejects them, if any."""
     cleaned = clean_checks(tables.read_check_log(spark, tables_dir), as_of)
     dim_api = build_dim_api(tables.read_monitor_config(spark, tables_dir), tables.read_api_catalog(spark, tables_dir))
-    return orphan_checks(check_references_of_checks(cleaned, *dimension_hints(dim_api, build_dim_date(spark, as_of))))
+    return check_references_of_checks(cleaned, *dimension_hints(dim_api, build_dim_date(spark, as_of)))
+
+
+def failure_causes_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Why checks failed, per service and month."""
+    return diagnostics.failure_causes(_checked(spark, tables_dir, as_of).filter("reason is null"))
+
+
+def latency_percentiles_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Median and high latencies, per service and month."""
+    return diagnostics.latency_percentiles(_checked(spark, tables_dir, as_of).filter("reason is null"))
+
+
+def orphan_checks_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Write the cleaned checks that the fact load rejects to the quarantine
+    table, with the reason, and return its rows."""
+    warehouse = new_warehouse(spark, "orphans")
+    warehouse.overwrite("quarantine_checks", orphan_checks(_checked(spark, tables_dir, as_of)))
+    return warehouse.read("quarantine_checks")
 
 
 def orphan_daily_metrics_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -287,12 +307,20 @@ def slowest_apis_job(spark, tables_dir, as_of=AS_OF, limit=TOP_LIMIT):
     return reports.slowest_apis(report_star(spark, tables_dir, as_of).rows(), limit)
 
 
-def monthly_report_job(spark, tables_dir, as_of=AS_OF):
-    return reports.monthly_report(report_star(spark, tables_dir, as_of).rows())
+def _exported(spark, report: DataFrame, name: str, export_dir: str | None) -> DataFrame:
+    """Write a report as CSV, by default into a fresh work folder, and return it."""
+    write_csv(report, f"{(export_dir or fresh_work_dir(spark, 'exports')).rstrip('/')}/{name}")
+    return report
+
+
+def monthly_report_job(spark, tables_dir, as_of=AS_OF, export_dir=None):
+    """Monthly averages per service, exported as monthly_report."""
+    report = reports.monthly_report(report_star(spark, tables_dir, as_of).rows())
+    return _exported(spark, report, "monthly_report", export_dir)
 
 
 def monthly_labels_job(spark, tables_dir, as_of=AS_OF):
-    return dashboard.monthly_labels(monthly_report_job(spark, tables_dir, as_of))
+    return dashboard.monthly_labels(reports.monthly_report(report_star(spark, tables_dir, as_of).rows()))
 
 
 def api_summary_job(spark, tables_dir, as_of=AS_OF, api_name=None):
@@ -317,16 +345,22 @@ def trend_data_job(spark, tables_dir, as_of=AS_OF, api="All", days=S.DEFAULT_TRA
     return reports.trend_data(report_star(spark, tables_dir, as_of).rows(), api, days, as_of)
 
 
-def export_sla_scores_job(spark, tables_dir, as_of=AS_OF):
-    return reports.export_scores(report_star(spark, tables_dir, as_of).rows(), "sla_score")
+def export_sla_scores_job(spark, tables_dir, as_of=AS_OF, export_dir=None):
+    """Daily sla scores per service, exported as sla_scores."""
+    report = reports.export_scores(report_star(spark, tables_dir, as_of).rows(), "sla_score")
+    return _exported(spark, report, "sla_scores", export_dir)
 
 
-def export_health_scores_job(spark, tables_dir, as_of=AS_OF):
-    return reports.export_scores(report_star(spark, tables_dir, as_of).rows(), "health_score")
+def export_health_scores_job(spark, tables_dir, as_of=AS_OF, export_dir=None):
+    """Daily health scores per service, exported as health_scores."""
+    report = reports.export_scores(report_star(spark, tables_dir, as_of).rows(), "health_score")
+    return _exported(spark, report, "health_scores", export_dir)
 
 
-def export_reliability_scores_job(spark, tables_dir, as_of=AS_OF):
-    return reports.export_scores(report_star(spark, tables_dir, as_of).rows(), "reliability_score")
+def export_reliability_scores_job(spark, tables_dir, as_of=AS_OF, export_dir=None):
+    """Daily reliability scores per service, exported as reliability_scores."""
+    report = reports.export_scores(report_star(spark, tables_dir, as_of).rows(), "reliability_score")
+    return _exported(spark, report, "reliability_scores", export_dir)
 
 
 def daily_fleet_means_job(spark, tables_dir, as_of=AS_OF):

@@ -393,10 +393,37 @@ UNION ALL SELECT 'reliability_scores', count(*) FROM star
 UNION ALL SELECT 'sla_scores', count(*) FROM star
 ORDER BY report"""
 
-BUILD_DIM_DATE_SQL = f"WITH {DIM_CTES} SELECT date_key, full_date, month, quarter, year FROM dim_date"
 
 ORPHAN_DAILY_METRICS_SQL = f"""WITH {DAILY_CTES},{DIM_CTES}
 SELECT d.api_name, d.date,
   CASE WHEN a.api_key IS NULL THEN 'unknown_service' ELSE 'date_outside_window' END AS reason
 FROM daily d LEFT JOIN dim_api a ON a.api_name = d.api_name LEFT JOIN dim_date dd ON dd.full_date = d.date
 WHERE a.api_key IS NULL OR dd.date_key IS NULL"""
+
+FAILURE_CAUSES_SQL = f"""WITH {CHECKED_CTES},
+failed AS (
+  SELECT api_name, CAST(year("timestamp") AS INTEGER) AS year, CAST(month("timestamp") AS INTEGER) AS month,
+    CASE WHEN regexp_matches(error_message, '^HTTP Error: Status Code [0-9]')
+           THEN 'HTTP ' || regexp_extract(error_message, '^HTTP Error: Status Code ([0-9]+)', 1)
+         WHEN error_message LIKE 'Timeout error: %' THEN 'timeout'
+         WHEN error_message LIKE 'Request error: %' THEN 'request'
+         WHEN error_message LIKE 'Unexpected error: %' THEN 'unexpected'
+         ELSE 'unknown' END AS cause
+  FROM checked WHERE reason IS NULL AND availability_flag = 0
+)
+SELECT api_name, year, month, cause, count(*) AS failed_checks,
+  round(count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY api_name, year, month), 2)::DOUBLE AS share
+FROM failed GROUP BY api_name, year, month, cause"""
+
+LATENCY_PERCENTILES_SQL = f"""WITH {CHECKED_CTES},
+ranked AS (
+  SELECT api_name, CAST(year("timestamp") AS INTEGER) AS year, CAST(month("timestamp") AS INTEGER) AS month,
+    response_time_ms AS ms,
+    row_number() OVER (PARTITION BY api_name, year("timestamp"), month("timestamp") ORDER BY response_time_ms) AS place,
+    count(*) OVER (PARTITION BY api_name, year("timestamp"), month("timestamp")) AS checks
+  FROM checked WHERE reason IS NULL AND response_time_ms IS NOT NULL
+)
+SELECT api_name, year, month, count(*) AS checks, min(ms) FILTER (place * 100 >= checks * 50) AS p50_ms,
+  min(ms) FILTER (place * 100 >= checks * 95) AS p95_ms, min(ms) FILTER (place * 100 >= checks * 99) AS p99_ms,
+  max(ms) AS max_ms
+FROM ranked GROUP BY api_name, year, month"""

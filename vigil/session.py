@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # Largest dimension (in rows) that is broadcast to every executor. Service and
 # date dimensions stay far below it; beyond it the join falls back to a
 # shuffle join, where adaptive execution can still split skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 200_000
 
 
 def build_session(master: str = "local[*]", app_name: str = "vigil", shuffle_partitions: int = 8) -> SparkSession:
@@ -27,6 +27,8 @@ def build_session(master: str = "local[*]", app_name: str = "vigil", shuffle_par
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Checkpoint files go once no plan refers to them any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 

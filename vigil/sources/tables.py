@@ -43,3 +43,14 @@ def read_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_http_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured HTTP attempts of the probes."""
     return read_table(spark, tables_dir, "http_responses")
+
+
+def table_version(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> tuple:
+    """Names, sizes and modification times of the tables' files: it changes
+    whenever rows land."""
+    files = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        files += [(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in store.listStatus(path)]
+    return tuple(sorted(files))

@@ -45,6 +45,7 @@ TABLES: dict[str, TableSpec] = {
     "quarantine_checks": TableSpec(("monitoring_id",)),
     "quarantine_metrics": TableSpec(("api_name", "date")),
     "rejected_files": TableSpec(("file_name",)),
+    "pending_days": TableSpec(("date",)),
 }
 
 
