@@ -60,3 +60,16 @@ def test_ready(spark, warehouse):
     assert warehouse.ready() is False
     warehouse.overwrite("dim_api", spark.createDataFrame([("1", "a", "u", "c")], ddl))
     assert warehouse.ready() is True
+
+
+def test_checks_of_a_day_are_stored_by_service(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    rows = [(f"c{i}", f"s{i * 7 % 10}", 20260301 + i % 2) for i in range(200)]
+    warehouse.overwrite("fact_api_checks", spark.createDataFrame(rows, "check_key string, api_key string, date_key int").repartition(5))
+    files = glob.glob(str(tmp_path / "wh/fact_api_checks/date_key=*/*.parquet"))
+    stored = [pq.ParquetFile(f).read()["api_key"].to_pylist() for f in files]
+    assert sum(map(len, stored)) == 200 and all(keys == sorted(keys) for keys in stored)

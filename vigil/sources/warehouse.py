@@ -33,6 +33,9 @@ class TableSpec:
     partition: str | None = None
     # True when a key may appear under a different partition in a later batch.
     keys_move: bool = False
+    # Rows of a partition are stored in this order, so that a scan for one value
+    # skips the row groups of the others.
+    order: str | None = None
 
 
 TABLES: dict[str, TableSpec] = {
@@ -40,7 +43,7 @@ TABLES: dict[str, TableSpec] = {
     "dim_date": TableSpec(("date_key",)),
     "cleaned_checks": TableSpec(("monitoring_id",), "date", keys_move=True),
     "daily_metrics": TableSpec(("api_name", "date"), "date"),
-    "fact_api_checks": TableSpec(("check_key",), "date_key", keys_move=True),
+    "fact_api_checks": TableSpec(("check_key",), "date_key", keys_move=True, order="api_key"),
     "fact_api_metrics": TableSpec(("metric_key",), "date_key"),
     "quarantine_checks": TableSpec(("monitoring_id",)),
     "quarantine_metrics": TableSpec(("api_name", "date")),
@@ -97,6 +100,8 @@ class Warehouse:
             # splits a day that is too large), so each day gets a few files of
             # sensible size rather than one small file per task.
             df = df.hint("rebalance", spec.partition)
+            if spec.order:
+                df = df.sortWithinPartitions(spec.partition, spec.order)
         writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         if spec.partition:
             writer = writer.partitionBy(spec.partition)
