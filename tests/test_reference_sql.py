@@ -21,6 +21,10 @@ CASES = {
     "orphan_checks": (jobs.orphan_checks_job, R.ORPHAN_CHECKS_SQL),
     "failure_causes": (jobs.failure_causes_job, R.FAILURE_CAUSES_SQL),
     "latency_percentiles": (jobs.latency_percentiles_job, R.LATENCY_PERCENTILES_SQL),
+    "outages": (jobs.outages_job, R.OUTAGES_SQL),
+    "check_coverage": (jobs.check_coverage_job, R.CHECK_COVERAGE_SQL),
+    "period_comparison": (jobs.period_comparison_job, R.PERIOD_COMPARISON_SQL),
+    "capture_to_metrics": (jobs.capture_to_metrics_job, R.CAPTURE_TO_METRICS_SQL),
     "sla_ranking": (jobs.sla_ranking_job, R.SLA_RANKING_SQL),
     "reliability_ranking": (jobs.reliability_ranking_job, R.RELIABILITY_RANKING_SQL),
     "response_time_trends": (jobs.response_time_trends_job, R.RESPONSE_TIME_TRENDS_SQL),

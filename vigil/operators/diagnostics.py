@@ -1,11 +1,15 @@
-"""Why checks fail and how slow the slow ones are, per service and month."""
+"""Why checks fail, how slow the slow ones are, how long services were down and
+how much of a day was monitored."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.numeric import percentage
+from vigil.functions.numeric import percentage, round2
+from vigil.functions.timestamps import utc_date
 
 # How an error text begins, and the cause it stands for.
 CAUSES = {"Timeout error: ": "timeout", "Request error: ": "request", "Unexpected error: ": "unexpected"}
@@ -53,3 +57,94 @@ def latency_percentiles(checks: DataFrame) -> DataFrame:
 
     return ranked.groupBy(*_MONTH).agg(
         F.sum("count").alias("checks"), at(50), at(95), at(99), F.max("response_time_ms").alias("max_ms"))
+
+
+def _changes(same: Column, window) -> Column:
+    """Number of the run of equal values that a row of ``window`` belongs to."""
+    return F.sum(F.when(same, 0).otherwise(1)).over(window)
+
+
+def outages(checks: DataFrame) -> DataFrame:
+    """One row per unbroken run of failed checks of a service, in order of check
+    time (ties: check id); ``recovered_at`` is the service's next check, if any.
+
+    Runs are first built within each hour of a service, so that a busy service is
+    spread over many tasks. Only the first and last run of an hour can go on in
+    another one; those few are then joined across hours.
+    """
+    failed = (F.col("availability_flag") == 0).alias("failed")
+    hour = F.floor(F.unix_seconds("timestamp") / 3600).alias("hour")
+    first = F.struct("timestamp", "monitoring_id", "error_message").alias("first")
+    rows = checks.select("api_name", hour, failed, "timestamp", "monitoring_id", first)
+    within = Window.partitionBy("api_name", "hour")
+    ordered = within.orderBy("timestamp", "monitoring_id")
+    runs = (
+        rows.withColumn("same", F.col("failed") == F.lag("failed").over(ordered))
+        .withColumn("run", _changes(F.col("same"), ordered))
+        .groupBy("api_name", "hour", "run")
+        .agg(
+            F.first("failed").alias("failed"),
+            F.min_by("first", F.struct("timestamp", "monitoring_id")).alias("first"),
+            F.max("timestamp").alias("last_at"),
+            F.count(F.lit(1)).alias("checks"),
+        )
+        .withColumn("next_at", F.lead("first.timestamp").over(within.orderBy("run")))
+    )
+    at_edge = (F.col("run") == 1) | F.col("next_at").isNull()
+    inner = runs.filter(~at_edge)
+    service = Window.partitionBy("api_name").orderBy("hour", "run")
+    # Two edge runs of one hour are never the same run.
+    goes_on = (F.col("failed") == F.lag("failed").over(service)) & (F.col("hour") != F.lag("hour").over(service))
+    edges = (
+        runs.filter(at_edge)
+        .withColumn("same", goes_on)
+        .withColumn("whole", _changes(F.col("same"), service))
+        .groupBy("api_name", "whole")
+        .agg(
+            F.first("failed").alias("failed"),
+            F.min_by("first", F.struct("hour", "run")).alias("first"),
+            F.max("last_at").alias("last_at"),
+            F.sum("checks").alias("checks"),
+            F.max_by("next_at", F.struct("hour", "run")).alias("next_at"),
+        )
+        .withColumn("later", F.lead("first.timestamp").over(Window.partitionBy("api_name").orderBy("whole")))
+        .withColumn("next_at", F.coalesce("next_at", "later"))
+    )
+    columns = ["api_name", "failed", "first", "last_at", "checks", "next_at"]
+    return inner.select(*columns).unionByName(edges.select(*columns)).filter("failed").select(
+        F.col("first.monitoring_id").alias("first_check_id"),
+        "api_name",
+        F.col("first.timestamp").alias("started_at"),
+        F.col("last_at").alias("last_failed_at"),
+        F.col("checks").alias("failed_checks"),
+        F.col("first.error_message").alias("first_error"),
+        F.col("next_at").alias("recovered_at"),
+        (F.unix_seconds("next_at") - F.unix_seconds("first.timestamp")).alias("duration_seconds"),
+    )
+
+
+CYCLE_SECONDS = 15 * 60
+CYCLES_A_DAY = 24 * 3600 // CYCLE_SECONDS
+
+
+def check_coverage(checks: DataFrame, dim_api: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per service and UTC day from ``first`` to ``last``: its checks, and how many
+    of the day's monitoring cycles hold one. Days without checks show 0."""
+    cycle = F.floor(F.unix_seconds("timestamp") / CYCLE_SECONDS).alias("cycle")
+    date = utc_date(F.col("timestamp")).alias("date")
+    in_cycle = checks.select("api_name", date, cycle).filter(F.col("date").between(first, last))
+    # Counted per cycle first: a busy service leaves 96 rows a day.
+    seen = (
+        in_cycle.groupBy("api_name", "date", "cycle").count()
+        .groupBy("api_name", "date")
+        .agg(F.sum("count").alias("checks"), F.count(F.lit(1)).cast("int").alias("cycles_covered"))
+    )
+    days = dim_api.select("api_name", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
+    covered = F.coalesce("cycles_covered", F.lit(0))
+    return days.join(seen, ["api_name", "date"], "left").select(
+        "api_name",
+        "date",
+        F.coalesce("checks", F.lit(0).cast("bigint")).alias("checks"),
+        covered.alias("cycles_covered"),
+        round2(covered * 100 / CYCLES_A_DAY).alias("coverage"),
+    )

@@ -40,7 +40,8 @@ def daily_counts(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def kpis_from_counts(counts: DataFrame) -> DataFrame:
+def kpis_from_counts(counts: DataFrame, *keep: str) -> DataFrame:
+    """The six scores from the counts of a service-day, next to the counts to ``keep``."""
     n, a, s = F.col("checks"), F.col("available"), F.col("successful")
     uptime = percentage(a, n, 100.0)
     error_rate = percentage(n - a, n, 0.0)
@@ -49,6 +50,7 @@ def kpis_from_counts(counts: DataFrame) -> DataFrame:
     staged = counts.select(
         "api_name",
         "date",
+        *keep,
         sla.alias("sla_score"),
         uptime.alias("uptime_percentage"),
         error_rate.alias("error_rate"),
@@ -66,6 +68,7 @@ def kpis_from_counts(counts: DataFrame) -> DataFrame:
     return staged.select(
         "api_name",
         "date",
+        *keep,
         "sla_score",
         reliability.alias("reliability_score"),
         health.alias("health_score"),

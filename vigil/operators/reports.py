@@ -253,3 +253,51 @@ def service_status(star: DataFrame) -> DataFrame:
         "uptime_percentage",
         health_status(F.col("health_score"), F.col("uptime_percentage")).alias("status"),
     )
+
+
+_COMPARED = {"latency": "average_response_time", "reliability": "reliability_score", "health": "health_score"}
+ALL_SERVICES = "All"
+
+
+def period_comparison(star: DataFrame, days: int, as_of: dt.datetime | str) -> DataFrame:
+    """Means of the trailing ``days`` per service, and of all services as ``All``,
+    with their change in percent against the same number of days before. A change
+    is NULL when there is nothing, or 0, to compare with."""
+    start = as_of_date(as_of) - dt.timedelta(days=days)
+    current = F.col("full_date") >= start
+    means = []
+    for name, score in _COMPARED.items():
+        means += [
+            exact_mean(F.when(current, F.col(score))).alias(f"{name}_now"),
+            exact_mean(F.when(~current, F.col(score))).alias(f"{name}_before"),
+        ]
+    both = (
+        star.filter(F.col("full_date") >= start - dt.timedelta(days=days))
+        .rollup("api_name")
+        .agg(F.grouping("api_name").alias("overall"), F.count(F.when(current, 1)).alias("rows_now"), *means)
+        .filter("rows_now > 0")
+    )
+
+    def change(name: str) -> Column:
+        now, before = F.col(f"{name}_now"), F.col(f"{name}_before")
+        return F.round(F.try_divide((now - before) * 100, before), 1).alias(f"{name}_change")
+
+    return both.select(
+        F.when(F.col("overall") == 1, F.lit(ALL_SERVICES)).otherwise(F.col("api_name")).alias("api_name"),
+        *[round2(F.col(f"{name}_now")).alias(f"avg_{name}") for name in _COMPARED],
+        *[change(name) for name in _COMPARED],
+    )
+
+
+def leaderboard_movement(board: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A leaderboard next to an earlier one; a positive ``rank_change`` means that
+    the service rose, NULL that it is new."""
+    previous = earlier.select(
+        "api_name", F.col("rank").alias("previous_rank"), F.col("leaderboard_score").alias("previous_score")
+    )
+    return (
+        board.join(previous, "api_name", "left")
+        .select("api_name", "rank", "leaderboard_score", "previous_rank", "previous_score",
+                (F.col("previous_rank") - F.col("rank")).alias("rank_change"))
+        .orderBy("rank")
+    )

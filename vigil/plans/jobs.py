@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from vigil import schemas as S
 from vigil.operators import dashboard, diagnostics, reports
 from vigil.operators.cleaning import clean_checks, duplicate_checks, timestamp_spellings
-from vigil.operators.dimensions import build_dim_api, build_dim_date
-from vigil.operators.metrics import daily_metrics
+from vigil.functions.timestamps import as_of_date
+from vigil.operators.dimensions import build_dim_api, build_dim_date, date_window
+from vigil.operators.metrics import daily_counts, daily_metrics, kpis_from_counts
 from vigil.operators.references import (
     check_references_of_checks,
     check_references_of_daily,
@@ -49,7 +50,13 @@ from vigil.plans.etl import (
 from vigil.plans.model import Star
 from vigil.session import fresh_work_dir
 from vigil.sources import tables
-from vigil.sources.landing import ingest_landing_json, parse_landing_files, rejected_files
+from vigil.sources.landing import (
+    ingest_landing_json,
+    land_records,
+    parse_landing_files,
+    read_landing_directory,
+    rejected_files,
+)
 from vigil.sources.warehouse import Warehouse
 
 AS_OF = "2026-05-01T00:00:00Z"
@@ -194,9 +201,9 @@ def load_fact_metrics_job(spark: SparkSession, tables_dir: str, as_of=AS_OF, mod
     return warehouse.read("fact_api_metrics").select(*S.FACT_METRICS_COLUMNS)
 
 
-def _checked(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
+def _checked(spark: SparkSession, tables_dir: str, as_of, lineage: bool = False) -> DataFrame:
     """Cleaned checks with the reason why the fact load rejects them, if any."""
-    cleaned = clean_checks(tables.read_check_log(spark, tables_dir), as_of)
+    cleaned = clean_checks(tables.read_check_log(spark, tables_dir), as_of, lineage)
     dim_api = build_dim_api(tables.read_monitor_config(spark, tables_dir), tables.read_api_catalog(spark, tables_dir))
     return check_references_of_checks(cleaned, *dimension_hints(dim_api, build_dim_date(spark, as_of)))
 
@@ -211,6 +218,34 @@ def latency_percentiles_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -
     return diagnostics.latency_percentiles(_checked(spark, tables_dir, as_of).filter("reason is null"))
 
 
+def outages_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Unbroken runs of failed checks per service; checks without a readable time
+    have no place in the order and are left out."""
+    timed = _checked(spark, tables_dir, as_of, lineage=True).filter("reason is null and not timestamp_filled")
+    return diagnostics.outages(timed)
+
+
+def check_coverage_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Monitored cycles per service for the days of the warehouse before ``as_of``."""
+    checks = clean_checks(tables.read_check_log(spark, tables_dir), as_of, lineage=True).filter("not timestamp_filled")
+    dim_api = build_dim_api(tables.read_monitor_config(spark, tables_dir), tables.read_api_catalog(spark, tables_dir))
+    yesterday = as_of_date(as_of) - dt.timedelta(days=1)
+    return diagnostics.check_coverage(checks, dim_api, date_window(as_of)[0], yesterday)
+
+
+def capture_to_metrics_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Land the checks that captured HTTP attempts stand for as JSON files, then
+    compute the daily KPIs from those files. Service and check time come from the
+    check log."""
+    known = clean_checks(tables.read_check_log(spark, tables_dir), as_of).select(
+        "monitoring_id", "api_name", F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("timestamp"))
+    captured = checks_from_responses(tables.read_http_responses(spark, tables_dir))
+    folder = fresh_work_dir(spark, "capture")
+    land_records(captured.join(known, "monitoring_id", "left").select(*S.CHECK_COLUMNS).checkpoint(), folder)
+    landed = ingest_landing_json(read_landing_directory(spark, folder)).withColumnRenamed("file_name", "source_file")
+    return kpis_from_counts(daily_counts(clean_checks(landed, as_of)), "checks")
+
+
 def orphan_checks_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Write the cleaned checks that the fact load rejects to the quarantine
     table, with the reason, and return its rows."""
@@ -363,6 +398,11 @@ def export_reliability_scores_job(spark, tables_dir, as_of=AS_OF, export_dir=Non
     return _exported(spark, report, "reliability_scores", export_dir)
 
 
+def period_comparison_job(spark, tables_dir, as_of=AS_OF, days=S.DEFAULT_TRAILING_DAYS):
+    """Headline means of the trailing days against the days before them."""
+    return reports.period_comparison(report_star(spark, tables_dir, as_of).rows(), days, as_of)
+
+
 def daily_fleet_means_job(spark, tables_dir, as_of=AS_OF):
     return reports.daily_fleet_means(report_star(spark, tables_dir, as_of).rows())
 

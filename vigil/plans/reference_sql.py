@@ -427,3 +427,55 @@ SELECT api_name, year, month, count(*) AS checks, min(ms) FILTER (place * 100 >=
   min(ms) FILTER (place * 100 >= checks * 95) AS p95_ms, min(ms) FILTER (place * 100 >= checks * 99) AS p99_ms,
   max(ms) AS max_ms
 FROM ranked GROUP BY api_name, year, month"""
+
+OUTAGES_SQL = f"""WITH {CHECKED_CTES},
+timed AS (
+  SELECT *, row_number() OVER w AS n, lead("timestamp") OVER w AS next_at,
+    row_number() OVER (PARTITION BY api_name, availability_flag ORDER BY "timestamp", monitoring_id) AS n_same
+  FROM checked WHERE reason IS NULL AND NOT timestamp_filled
+  WINDOW w AS (PARTITION BY api_name ORDER BY "timestamp", monitoring_id)
+)
+SELECT first(monitoring_id ORDER BY n) AS first_check_id, api_name, min("timestamp") AS started_at,
+  max("timestamp") AS last_failed_at, count(*) AS failed_checks, first(error_message ORDER BY n) AS first_error,
+  last(next_at ORDER BY n) AS recovered_at,
+  date_diff('second', min("timestamp"), last(next_at ORDER BY n)) AS duration_seconds
+FROM timed WHERE availability_flag = 0 GROUP BY api_name, n - n_same"""
+
+CHECK_COVERAGE_SQL = f"""WITH {CLEANED_CTES},{DIM_CTES},
+timed AS (
+  SELECT api_name, CAST("timestamp" AS DATE) AS full_date, time_bucket(INTERVAL 15 MINUTE, "timestamp") AS cycle
+  FROM cleaned WHERE NOT timestamp_filled
+)
+SELECT a.api_name, d.full_date AS date, count(t.cycle) AS checks,
+  CAST(count(DISTINCT t.cycle) AS INTEGER) AS cycles_covered, round(count(DISTINCT t.cycle) * 100 / 96.0::DOUBLE, 2) AS coverage
+FROM dim_api a CROSS JOIN dim_date d LEFT JOIN timed t ON t.api_name = a.api_name AND t.full_date = d.full_date
+WHERE d.full_date < DATE '{_AS_OF_DAY}' GROUP BY ALL"""
+
+_COMPARED_MEANS = ", ".join(
+    f"{_mean(f'CASE WHEN {condition} THEN {score} END')} AS {name}_{period}"
+    for period, condition in (("now", "is_now"), ("before", "NOT is_now"))
+    for name, score in (("l", "average_response_time"), ("r", "reliability_score"), ("h", "health_score"))
+)
+PERIOD_COMPARISON_SQL = f"""WITH {STAR_CTES},
+periods AS (
+  SELECT *, full_date >= DATE '{_TRAILING_START}' AS is_now FROM star
+  WHERE full_date >= DATE '{_TRAILING_START - dt.timedelta(days=S.DEFAULT_TRAILING_DAYS)}'
+),
+means AS (
+  SELECT api_name, bool_or(is_now) AS current, {_COMPARED_MEANS} FROM periods GROUP BY api_name
+  UNION ALL SELECT 'All', bool_or(is_now), {_COMPARED_MEANS} FROM periods
+)
+SELECT api_name, round(l_now, 2), round(r_now, 2), round(h_now, 2),
+  round((l_now - l_before) * 100 / nullif(l_before, 0), 1) AS latency_change,
+  round((r_now - r_before) * 100 / nullif(r_before, 0), 1) AS reliability_change,
+  round((h_now - h_before) * 100 / nullif(h_before, 0), 1) AS health_change
+FROM means WHERE current"""
+
+_CAPTURED_DAILY = DAILY_CTES.replace(f"{CLEANED_CTES},", "", 1).replace("FROM cleaned", "FROM captured", 1)
+CAPTURE_TO_METRICS_SQL = f"""WITH {CLEANED_CTES},
+captured AS (
+  SELECT c.api_name, c."timestamp", r.status_code, r.response_time_ms, r.availability_flag
+  FROM ({CHECKS_FROM_RESPONSES_SQL}) r JOIN cleaned c USING (monitoring_id)
+),{_CAPTURED_DAILY}
+SELECT d.api_name, d.date, n.n AS checks, {_SCORES}
+FROM daily d JOIN daily_counts n ON n.api_name = d.api_name AND n.date = d.date"""
