@@ -53,6 +53,23 @@ def test_unpartitioned_upsert_keeps_rows_not_in_batch(spark, warehouse):
     assert got == [("1", "a", "u", "c"), ("2", "b", "v", "d"), ("3", "c", "u", "c")]
 
 
+def test_write_that_fails_leaves_a_small_table_as_it_was(spark, warehouse):
+    from pyspark.sql import functions as F
+
+    ddl = "api_key string, api_name string"
+    warehouse.overwrite("dim_api", spark.createDataFrame([("1", "a")], ddl))
+    broken = spark.createDataFrame([("2", "b"), ("3", "c")], ddl).withColumn(
+        "api_name", F.when(F.col("api_key") == "3", F.raise_error(F.lit("cut off"))).otherwise(F.col("api_name")))
+    with pytest.raises(Exception, match="cut off"):
+        warehouse.upsert("dim_api", broken)
+    assert [tuple(r) for r in warehouse.read("dim_api").collect()] == [("1", "a")]
+    for n in range(6):
+        warehouse.upsert("dim_api", spark.createDataFrame([("1", f"a{n}")], ddl))
+    assert [tuple(r) for r in warehouse.read("dim_api").collect()] == [("1", "a5")]
+    # Three complete versions stay, and what the broken write left.
+    assert len(os.listdir(warehouse.path("dim_api"))) <= 4
+
+
 def test_ready(spark, warehouse):
     assert warehouse.ready() is False
     ddl = "api_key string, api_name string, api_url string, api_category string"

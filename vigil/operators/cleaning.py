@@ -89,9 +89,11 @@ def duplicate_checks(raw: DataFrame) -> DataFrame:
 
     Distinct counts are planned by Spark as partial aggregations on
     (id, value) before any shuffle, so a heavily repeated id does not end up
-    as one large group in one task.
+    as one large group in one task. Payloads are compared by their digest, so
+    that no error text is shuffled.
     """
-    payload = F.struct(*[c for c in S.CHECK_COLUMNS if c != "monitoring_id"])
+    fields = F.struct(*[c for c in S.CHECK_COLUMNS if c != "monitoring_id"])
+    payload = F.unhex(F.md5(F.to_json(fields, {"ignoreNullFields": "false"})))
     return (
         raw.groupBy("monitoring_id")
         .agg(

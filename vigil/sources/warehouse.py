@@ -1,13 +1,15 @@
 """The star-schema warehouse: Parquet tables under one root folder.
 
-``dim_api`` and ``dim_date`` are small and unpartitioned. The fact tables and
+``dim_api``, ``dim_date`` and the other small tables are unpartitioned. Each write
+of one of them makes a new version in a folder of its own, and readers take the
+newest complete one: a write that is cut off leaves the table as it was. The fact tables and
 the cleaned-checks and daily-metrics tables are partitioned by day, so a load
 rewrites only the days it touches (dynamic partition overwrite) and reports
 that filter on a day range read only those partitions.
 
 ``upsert`` gives the INSERT-OR-REPLACE semantics of a keyed table: the new
 batch wins, rows of untouched days stay, and when a key moves to another day
-its old copy leaves the old day. Before a table is rewritten the merged rows
+its old copy leaves the old day. Before days are rewritten the merged rows
 are checkpointed into the shared checkpoint folder, which cuts the lineage to
 the files being replaced and lets a lost executor be recovered from reliable
 storage rather than by re-reading them.
@@ -52,17 +54,45 @@ TABLES: dict[str, TableSpec] = {
 }
 
 
+# Versions of a small table that stay readable while newer ones are written.
+VERSIONS_KEPT = 3
+
+
 class Warehouse:
     """Tables of one warehouse root (any Hadoop-compatible path)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own_versions: dict[str, list[str]] = {}
         checkpoint_root(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _versions(self, name: str) -> list[tuple[str, bool]]:
+        """Version folders of an unpartitioned table in order, and whether each is
+        complete."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        store = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not store.exists(folder):
+            return []
+        found = [s.getPath() for s in store.listStatus(folder) if s.getPath().getName().startswith("version-")]
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        return sorted((p.getName(), store.exists(path(p, "_SUCCESS"))) for p in found)
+
+    def _write_version(self, name: str, df: DataFrame) -> None:
+        """Write the next version; of those this object wrote, drop the old ones."""
+        versions = self._versions(name)
+        number = int(versions[-1][0].removeprefix("version-")) + 1 if versions else 1
+        path = f"{self.path(name)}/version-{number:010d}"
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        own = self._own_versions.setdefault(name, [])
+        own.append(path)
+        while len(own) > VERSIONS_KEPT:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(own.pop(0))
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+
     def _schema_marker(self, name: str) -> str:
         # Folders starting with "_" are skipped by the Parquet reader.
         return f"{self.path(name)}/_schema"
@@ -71,6 +101,9 @@ class Warehouse:
         """The table, or None when it has not been written yet. A table
         written without rows is read back, empty, with the schema it was
         written with."""
+        if TABLES[name].partition is None:
+            complete = [version for version, done in self._versions(name) if done]
+            return self.spark.read.parquet(f"{self.path(name)}/{complete[-1]}") if complete else None
         try:
             return self.spark.read.parquet(self.path(name))
         except AnalysisException:
@@ -110,6 +143,9 @@ class Warehouse:
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace the whole table. Without rows, its schema is kept next to
         it, so that the empty table can still be read."""
+        if TABLES[name].partition is None:
+            self._write_version(name, df)
+            return
         written = Observation(f"write_{name}_{uuid.uuid4().hex}")
         counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
         self._writer(counted, name, "overwrite", dynamic=False).parquet(self.path(name))
@@ -167,8 +203,8 @@ class Warehouse:
         partitions rewritten (empty for unpartitioned tables).
 
         ``batch`` is read several times; it should be cheap to recompute (read
-        from a table, or checkpointed by the caller). Only the merged rows are
-        checkpointed, because they are read from the files being replaced.
+        from a table, or checkpointed by the caller). Only the merged rows of days
+        are checkpointed, because they are read from the files being replaced.
         """
         spec = TABLES[name]
         keys = list(spec.key)
@@ -181,8 +217,7 @@ class Warehouse:
         if retired is not None:
             batch_keys = batch_keys.unionByName(retired.select(*keys))
         if spec.partition is None:
-            merged = old.join(batch_keys, keys, "left_anti").unionByName(batch).checkpoint()
-            self.overwrite(name, merged)
+            self.overwrite(name, old.join(batch_keys, keys, "left_anti").unionByName(batch))
             return []
         part = spec.partition
         touched_parts = batch.select(part)
