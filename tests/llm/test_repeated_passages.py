@@ -23,6 +23,35 @@ def test_passages_go_from_all_but_the_first_document(make_docs):
     assert cut[4] == "\nBetween.\n"
 
 
+def test_short_sentences_go_with_their_passage(make_docs):
+    talk = "Who is there?\nOnly me.\n\nCome in, then. It is cold. Shut the door!\nI will."
+    mixed = f"{OTHER} Yes. {SENTENCE}So it goes."
+    docs = make_docs([
+        (1, f"{talk}\n{mixed}", "en", "a"),
+        (2, f"First of all.\n{talk}\nThe second text ends here.", "en", "a"),
+        (3, f"It began like this: {mixed} Not so here.", "en", "a"),
+        (4, "Only me. Yes. I will.", "en", "a"),
+    ])
+    cut = {r.doc_id: r.text for r in passages.without_units(docs, passages.repeated_units(docs)).collect()}
+    assert cut[1] == f"{talk}\n{mixed}" and cut[4] == "Only me. Yes. I will."
+    assert cut[2].split("\n") == ["First of all.", "", "The second text ends here."]
+    assert cut[3].split() == "It began like this: Not so here.".split()
+
+
+def test_text_without_blanks_between_words(make_docs):
+    chinese = "港口的小镇每年秋天都要修补渔网。人们清点船只，等待第一场大风暴。"
+    thai = "ทุกฤดูใบไม้ร่วงเมืองท่าแห่งนี้จะซ่อมแซมอวนและนับจำนวนเรือ"
+    docs = make_docs([(1, f"{chinese}\n{thai}", "zh", "a"), (2, f"你好。{chinese}再见。\n{thai}", "zh", "a"), (3, "你好。再见。", "zh", "a")])
+    cut = {r.doc_id: r.text for r in passages.without_units(docs, passages.repeated_units(docs)).collect()}
+    assert cut == {1: f"{chinese}\n{thai}", 2: "你好。再见。\n", 3: "你好。再见。"}
+
+
+def test_a_repeat_leaves_its_first_place_whole(make_docs):
+    docs = make_docs([(1, " ".join(["Row the boat."] * 9), "en", "a")])
+    cut = passages.without_units(docs, passages.repeated_units(docs)).first().text
+    assert cut.split() == ["Row", "the", "boat."] * 3
+
+
 def test_odd_rows_and_empty_table(odd_docs, no_docs):
     rows = passages.repeated_units(odd_docs).collect()
     wide = odd_rows()[4][1]

@@ -1,15 +1,16 @@
 """Repeated lines and paragraphs inside otherwise different documents.
 
-Texts are cut into units, every unit is normalised and hashed, and of equal
-units anywhere in the corpus the one in the document with the smallest id is
-kept, in its first place. The others are reported, or cut out, by their
-offsets in the original text.
+Texts are cut into units of one or more sentences, every unit is normalised and
+hashed, and of equal units anywhere in the corpus the one in the document with
+the smallest id is kept, in its first place. The others are reported, or cut
+out, by their offsets in the original text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -18,40 +19,92 @@ from pyspark.sql import functions as F
 
 from vigil.llm.staging import per_row, staged
 
-# A unit is a line or a sentence of it.
-UNIT_GAP = re.compile(r"\n+|(?<=[.!?])[^\S\n]+")
+# Lines and sentences end here.
+SENTENCE_GAP = re.compile(r"\n+|(?<=[.!?])[^\S\n]+")
+# Letters of scripts that put no blanks between words: about two Chinese or
+# Japanese ones make a word, and four of Thai, Lao, Burmese or Khmer.
+DENSE = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+LOOSE = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+DENSE_LETTER, LOOSE_LETTER = re.compile(f"[{DENSE}]"), re.compile(f"[{LOOSE}]")
+UNSPACED = re.compile(f"[{DENSE}{LOOSE}]")
+# Their sentences end without a blank, or at a blank without a stop.
+UNSPACED_GAP = re.compile(
+    rf"{SENTENCE_GAP.pattern}|(?<=[。！？])(?![。！？」』”’）\n])|(?<=[{LOOSE}])[^\S\n]+(?=[{LOOSE}])")
 # A capital letter that begins a word in small letters.
 CAPITAL = re.compile(r"(?<=\s)[A-ZÀ-ÖØ-Þ](?![A-ZÀ-ÖØ-Þ])")
 # Shorter units recur by chance and are left alone.
 LEAST_WORDS = 8
 
 
-def units(text: str | None) -> Iterator[tuple[int, int, str]]:
-    """(start, end, normalised words) of every unit of LEAST_WORDS words or
-    more. A passage pasted into the middle of a sentence begins with a capital
-    there, so the last part of a unit that a capital begins, if it is long
-    enough, is a unit too."""
-    text = text or ""
+class Sentence(NamedTuple):
+    start: int
+    end: int
+    words: str  # normalised
+    size: int  # in words
+
+
+def sentences(text: str) -> Iterator[Sentence]:
+    """The sentences of every line; blank ones are left out."""
+    unspaced = not text.isascii() and UNSPACED.search(text) is not None
     start = 0
-    ends = [gap.span() for gap in UNIT_GAP.finditer(text)]
+    ends = [gap.span() for gap in (UNSPACED_GAP if unspaced else SENTENCE_GAP).finditer(text)]
     for end, following in [*ends, (len(text), len(text))]:
         words = text[start:end].lower().split()
-        if len(words) >= LEAST_WORDS:
-            yield start, end, " ".join(words)
-            for capital in reversed([m.start() for m in CAPITAL.finditer(text, start + 1, end)]):
-                tail = text[capital:end].lower().split()
-                if len(tail) >= LEAST_WORDS:
-                    yield capital, end, " ".join(tail)
-                    break
+        if words:
+            size = len(words)
+            if unspaced:
+                size += len(DENSE_LETTER.findall(text, start, end)) // 2 + len(LOOSE_LETTER.findall(text, start, end)) // 4
+            yield Sentence(start, end, " ".join(words), size)
         start = following
 
 
+def _tail(text: str, sentence: Sentence) -> Sentence | None:
+    """The last part of a sentence that a capital begins and that is long enough."""
+    for capital in reversed([m.start() for m in CAPITAL.finditer(text, sentence.start + 1, sentence.end)]):
+        words = text[capital : sentence.end].lower().split()
+        if len(words) >= LEAST_WORDS:
+            return Sentence(capital, sentence.end, " ".join(words), len(words))
+    return None
+
+
+def units(text: str | None) -> Iterator[tuple[int, int, str]]:
+    """(start, end, normalised words) of every unit, by start.
+
+    A sentence of LEAST_WORDS words or more is a unit. A shorter one makes a unit
+    with as many of the following sentences as it takes, and another with the
+    preceding ones, over the ends of lines and paragraphs. So every sentence of
+    a repeated passage lies in a unit that is repeated too. A passage pasted
+    into the middle of a sentence begins with a capital there, so units also
+    begin at the last capital of a long sentence that leaves enough words.
+    """
+    text = text or ""
+    parts = list(sentences(text))
+    runs = set()
+    for i, part in enumerate(parts):
+        for step, border in ((1, len(parts) - 1), (-1, 0)):
+            last, size = i, part.size
+            while size < LEAST_WORDS and last != border:
+                last += step
+                size += parts[last].size
+            if size >= LEAST_WORDS:
+                runs.add((min(i, last), max(i, last)))
+    for first, last in sorted(runs):
+        others = [part.words for part in parts[first + 1 : last + 1]]
+        yield parts[first].start, parts[last].end, " ".join([parts[first].words, *others])
+        tail = _tail(text, parts[first]) if parts[first].size > LEAST_WORDS else None
+        if tail:
+            yield tail.start, parts[last].end, " ".join([tail.words, *others])
+
+
 def _hashed_units(doc_id: int | None, text: str | None) -> Iterator[tuple]:
-    seen = set()
+    first_end: dict[int, int] = {}
     for start, end, words in units(text):
         digest = xxhash.xxh3_128_intdigest(words.encode("utf-8", "surrogatepass"))
-        yield doc_id, start, end, (digest >> 64) - (1 << 63), (digest & (1 << 64) - 1) - (1 << 63), digest in seen
-        seen.add(digest)
+        again = digest in first_end
+        # Where short sentences repeat at once, a unit may overlap its first place, which stays.
+        start = max(start, first_end.get(digest, 0))
+        first_end.setdefault(digest, end)
+        yield doc_id, start, end, (digest >> 64) - (1 << 63), (digest & (1 << 64) - 1) - (1 << 63), again
 
 
 def repeated_units(docs: DataFrame) -> DataFrame:
