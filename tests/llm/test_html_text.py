@@ -17,6 +17,13 @@ def test_marked_articles_are_kept_whole(spark):
     assert {(r.page_id, r.text, r.n_chars) for r in html_text.main_text(pages).collect()} == {(1, want, len(want)), (2, want, len(want))}
 
 
+def test_head_ends_without_its_end_tag():
+    head = "<!DOCTYPE html><html><head><title>T</title><noscript><img src=x></noscript><meta charset=utf-8><style>p{}</style>"
+    for rest in ("<body><p>Story</p></body></html>", "<p>Story", "Story", "</head><body>Story"):
+        assert html_text.blocks(head + rest) == [("Story", "open")]
+    assert html_text.blocks("<title>T</title><p>Story") == [("Story", "open")]
+
+
 def test_repeated_blocks_go_where_no_article_is_marked(spark):
     rows = [(i, f"http://b.example/{i}", f"<div>{MENU}</div><div>Only page {i} says that the bridge number {i} is closed.</div>"
              f"<div>Call us any time at the office by the old harbour gate.</div>") for i in range(6)]

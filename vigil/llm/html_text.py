@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from vigil.llm.staging import per_row, staged
 
 # Elements whose text is never read, and those that hold no main text.
-SILENT = frozenset("script style noscript template svg iframe object textarea select head".split())
+SILENT = frozenset("script style noscript template svg iframe object textarea select head title".split())
 CHROME = frozenset("nav header footer aside form button dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
+# Anything else, text included, ends a head that is still open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo br cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var wbr img".split())
@@ -62,7 +64,15 @@ class Blocks(HTMLParser):
             self.blocks.append((text, self._kind))
         self._parts = []
 
+    def _leave_head(self) -> None:
+        for i, (tag, _) in enumerate(self._open):
+            if tag == "head":
+                del self._open[i:]
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self._open and self._open[-1][0] == "head" and tag not in IN_HEAD:
+            self._leave_head()
         if tag == "br":
             self._parts.append(" ")
         if tag not in INLINE:
@@ -95,6 +105,8 @@ class Blocks(HTMLParser):
         return self.parse_bogus_comment(i, 0)
 
     def handle_data(self, data: str) -> None:
+        if self._open and self._open[-1][0] == "head" and data.strip():
+            self._leave_head()
         if self._kind != "silent":
             self._parts.append(data)
 
