@@ -24,6 +24,34 @@ def test_head_ends_without_its_end_tag():
     assert html_text.blocks("<title>T</title><p>Story") == [("Story", "open")]
 
 
+def kept(html):
+    return [text for text, kind in html_text.blocks(html) if kind != "chrome"]
+
+
+def test_names_of_wrappers_do_not_hide_the_page():
+    for page in (
+        '<html class="nav"><body class="post no-sidebar search"><p>Story</p></body></html>',
+        '<div class="content with-sidebar"><p>Story</p></div>',
+        '<article class="post has-comments comments"><p>Story</p></article>',
+        '<div class="content sidebar"><article><p>Story</p></article></div>',
+        '<div class="search"><main><p>Story</p></main></div>',
+        '<body><a>Top</a><form id="page"><nav>Menu</nav><div>Story of the day</div></form>',
+        '<form><article>Story</article></form>',
+    ):
+        assert any(text.startswith("Story") for text in kept(page)), page
+        assert "Menu" not in kept(page)
+    assert kept('<article><div class="page-header">Title</div><div class="header">By me</div>Story</article>') == ["Title", "By me", "Story"]
+
+
+def test_comments_and_teasers_stay_out():
+    comment = '<div id="comments"><article class="comment">First, and longer than the story!</article></div>'
+    assert kept(f"<article>Story</article>{comment}") == ["Story"]
+    assert kept(f"<article>Story{comment}</article>") == ["Story"]
+    assert kept('<div>A story in plain blocks</div><div class="sidebar"><article>Teaser</article></div><form>Mail</form>') == [
+        "A story in plain blocks"]
+    assert kept('<div>Story</div><aside><article>A teaser that is longer</article></aside><div class="cookie-notice">Ok</div>') == ["Story"]
+
+
 def test_repeated_blocks_go_where_no_article_is_marked(spark):
     rows = [(i, f"http://b.example/{i}", f"<div>{MENU}</div><div>Only page {i} says that the bridge number {i} is closed.</div>"
              f"<div>Call us any time at the office by the old harbour gate.</div>") for i in range(6)]

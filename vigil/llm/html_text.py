@@ -12,6 +12,7 @@ stands outside the article goes as well.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,10 +33,11 @@ IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script st
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo br cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var wbr img".split())
-# Class, id and role words of blocks that hold no main text.
-CHROME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|comments?|replies|sidebar|menu|nav\w*|"
-    r"breadcrumbs?|footer|header|share|social|related|newsletter|subscribe|popup|modal|contentinfo|complementary|search)(?=$|[\s_-])", re.I)
+# Class, id and role words of blocks that hold no main text. Only whole words
+# count: "no-sidebar" and "has-comments" say something else.
+NAME = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|comments?|replies|sidebar|menu|nav\w*|"
+        r"breadcrumbs?|footer|header|share|social|related|newsletter|subscribe|popup|modal|contentinfo|complementary|search)")
+CHROME_NAME = re.compile(rf"{NAME}(?:[_-](?:{NAME}|area|bar|box|buttons|form|links|list|posts|section|widget))*", re.I)
 
 # Stretches of fewer tokens are not boilerplate, whoever repeats them.
 LEAST_TOKENS = 8
@@ -46,11 +48,14 @@ BLANKS = re.compile(r"\s+")
 
 class Blocks(HTMLParser):
     """Collects (text, kind) blocks in page order; kind is "article", "open"
-    (undecided) or "chrome"."""
+    (undecided), "chrome", or one that the whole page decides: "named" (chrome
+    by its name, but an article may stand inside), "inner" (such an article) or
+    "form"."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, str]] = []
+        self.marked = False  # whether an article outside of named elements has text
         self._open: list[tuple[str, str]] = []  # tag and kind
         self._parts: list[str] = []
 
@@ -62,6 +67,7 @@ class Blocks(HTMLParser):
         text = BLANKS.sub(" ", "".join(self._parts)).strip()
         if text:
             self.blocks.append((text, self._kind))
+            self.marked = self.marked or self._kind == "article" and any(tag == "article" for tag, _ in self._open)
         self._parts = []
 
     def _leave_head(self) -> None:
@@ -83,13 +89,27 @@ class Blocks(HTMLParser):
         if tag in SILENT:
             kind = "silent"
         elif kind not in ("silent", "chrome"):
-            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-            if tag in CHROME and not (tag == "header" and kind == "article") or names and CHROME_NAMES.search(names):
-                kind = "chrome"
-            elif tag in ARTICLE:
-                kind = "article"
+            kind = self._kind_inside(kind, tag, attrs)
         self._open.append((tag, kind))
 
+    @staticmethod
+    def _kind_inside(kind: str, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        """Kind of an element that begins inside one of ``kind``."""
+        if tag in ARTICLE:
+            # Comments and teasers may be articles too, but a page has one main.
+            return "inner" if tag == "article" and kind in ("named", "inner") else "article"
+        if tag in ("html", "body"):
+            return kind
+        titled = kind in ("article", "inner")  # where a header holds the title
+        if tag in CHROME and tag != "form" and not (tag == "header" and titled):
+            return "chrome"
+        names = [n for name, value in attrs if name in ("class", "id", "role") for n in (value or "").split()]
+        if any(CHROME_NAME.fullmatch(n) and not (titled and n.lower() == "header") for n in names):
+            return "named"
+        if tag == "form":
+            return "form" if kind in ("open", "form") else "named"
+        return kind
+
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
@@ -112,11 +132,25 @@ class Blocks(HTMLParser):
 
 
 def blocks(html: str | None) -> list[tuple[str, str]]:
+    """(text, kind) of a page's blocks. A form that holds most of the text is
+    the page's frame and undecided. An article inside an element with a chrome
+    name stays "inner", and is kept, when no other is marked and it outweighs the
+    text around it. Else both are chrome."""
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
     parser._end_block()
-    return parser.blocks
+    chars = Counter()
+    for text, kind in parser.blocks:
+        chars[kind] += len(text)
+    settled = {"named": "chrome"}
+    if chars["article"] or chars["form"] <= chars["open"]:
+        settled["form"] = "chrome"
+    else:
+        settled["form"] = "open"
+    if parser.marked or chars["inner"] <= chars["article"] + chars["open"]:
+        settled["inner"] = "chrome"
+    return [(text, settled.get(kind, kind)) for text, kind in parser.blocks]
 
 
 def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, least: int) -> np.ndarray:
@@ -178,7 +212,7 @@ def _main_texts(group: pd.DataFrame) -> pd.DataFrame:
     has_article = ["article" in kinds for kinds in group["kinds"]]
     lines: list[list[str]] = [[] for _ in has_article]
     for page, kind, start, end in spans:
-        if kind == "article":
+        if kind in ("article", "inner"):
             lines[page].append(" ".join(words[start:end]))
         elif kind == "open" and not has_article[page]:
             unique = unique_run(words[start:end], covered[start:end])
