@@ -62,6 +62,19 @@ def test_repeated_blocks_go_where_no_article_is_marked(spark):
     assert found[9] == MENU
 
 
+def test_groups_of_a_large_host_do_not_change_the_result(spark):
+    note = "Call us any time at the office by the old harbour gate."
+    quoted = "The ferry to the island leaves at nine every morning in summer."
+    rows = [(i, f"http://b.example/{i}", f"<div>{MENU}</div><div>Only page {i} says that the bridge number {i} is closed.</div>"
+             + (f"<div>{note}</div>" if i in (3, 17) else "") + (f"<p>{quoted}</p>" if i == 5 else "")) for i in range(20)]
+    rows += [(20, "http://b.example/20", f"<article>{quoted}</article>"), (21, "http://other.example/", f"<div>{note}</div>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    whole, dealt = ({r.page_id: r.text for r in html_text.main_text(pages, chars).collect()} for chars in (4_000_000, 150))
+    assert dealt == whole and len(whole) == 22
+    assert all(whole[i] == f"Only page {i} says that the bridge number {i} is closed." for i in range(20))
+    assert whole[20] == quoted and whole[21] == note
+
+
 def test_suffixes_equal_brute_force():
     rng = np.random.default_rng(3)
     for least in (1, 3, 8):

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -41,19 +41,24 @@ CHROME_NAME = re.compile(rf"{NAME}(?:[_-](?:{NAME}|area|bar|box|buttons|form|lin
 
 # Stretches of fewer tokens are not boilerplate, whoever repeats them.
 LEAST_TOKENS = 8
-# Pages of a host are compared in groups of about this many characters of markup.
+# Pages of a host are held in groups of about this many characters of markup.
 GROUP_CHARS = 4_000_000
 BLANKS = re.compile(r"\s+")
 
 
+class ArticleFound(Exception):
+    """A page marks an article, and no more was asked."""
+
+
 class Blocks(HTMLParser):
     """Collects (text, kind) blocks in page order; kind is "article", "open"
     (undecided), "chrome", or one that the whole page decides: "named" (chrome
     by its name, but an article may stand inside), "inner" (such an article) or
     "form"."""
 
-    def __init__(self) -> None:
+    def __init__(self, stop_at_article: bool = False) -> None:
         super().__init__(convert_charrefs=True)
+        self._stop_at_article = stop_at_article
         self.blocks: list[tuple[str, str]] = []
         self.marked = False  # whether an article outside of named elements has text
         self._open: list[tuple[str, str]] = []  # tag and kind
@@ -67,6 +72,8 @@ class Blocks(HTMLParser):
         text = BLANKS.sub(" ", "".join(self._parts)).strip()
         if text:
             self.blocks.append((text, self._kind))
+            if self._stop_at_article and self._kind == "article":
+                raise ArticleFound
             self.marked = self.marked or self._kind == "article" and any(tag == "article" for tag, _ in self._open)
         self._parts = []
 
@@ -131,12 +138,13 @@ class Blocks(HTMLParser):
             self._parts.append(data)
 
 
-def blocks(html: str | None) -> list[tuple[str, str]]:
+def blocks(html: str | None, stop_at_article: bool = False) -> list[tuple[str, str]]:
     """(text, kind) of a page's blocks. A form that holds most of the text is
     the page's frame and undecided. An article inside an element with a chrome
     name stays "inner", and is kept, when no other is marked and it outweighs the
-    text around it. Else both are chrome."""
-    parser = Blocks()
+    text around it. Else both are chrome. With ``stop_at_article``, the first
+    text of an article raises ArticleFound."""
+    parser = Blocks(stop_at_article)
     parser.feed(html or "")
     parser.close()
     parser._end_block()
@@ -180,12 +188,29 @@ def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, least: int) -> np.nda
     first = np.flatnonzero(np.concatenate([[True], np.diff(rank[suffix]) != 0]))
     lowest, highest = np.minimum.reduceat(pages[suffix], first), np.maximum.reduceat(pages[suffix], first)
     hits = suffix[np.repeat(lowest != highest, np.diff(np.append(first, len(suffix))))]
+    return _stretched(size, hits, least)
+
+
+def _stretched(size: int, starts: np.ndarray, least: int) -> np.ndarray:
+    """True for tokens inside a stretch of ``least`` tokens from one of ``starts``."""
     edge = np.zeros(size + 1, dtype=np.int64)
-    np.add.at(edge, hits, 1)
-    np.add.at(edge, hits + least, -1)
+    np.add.at(edge, starts, 1)
+    np.add.at(edge, starts + least, -1)
     return np.cumsum(edge[:-1]) > 0
 
 
+def stretch_digests(words: list[str]) -> np.ndarray:
+    """64-bit digest of the LEAST_TOKENS words from each place on, as far as
+    there are so many; the same in every process."""
+    count = max(0, len(words) - LEAST_TOKENS + 1)
+    digests = np.zeros(count, dtype=np.uint64)
+    if count:
+        tokens = pd.util.hash_array(np.array(words, dtype=object))
+        for k in range(LEAST_TOKENS):
+            digests = digests * np.uint64(0x9E3779B97F4A7C15) + tokens[k : k + count]
+    return digests.view(np.int64)
+
+
 def unique_run(words: list[str], covered: np.ndarray) -> str:
     """A block's words without its covered stretches. A short covered stretch at
     the edge of a block belongs to what repeats beside it, and stays."""
@@ -198,8 +223,9 @@ def unique_run(words: list[str], covered: np.ndarray) -> str:
     return " ".join(w for w, k in zip(words, keep) if k)
 
 
-def _main_texts(group: pd.DataFrame) -> pd.DataFrame:
-    """Main text of the pages of one group of a host."""
+def _main_texts(group: pd.DataFrame, elsewhere: pd.DataFrame) -> pd.DataFrame:
+    """Main text of the pages of one group of a host; ``elsewhere`` has the
+    digests of their stretches that pages of any group of the host repeat."""
     words, owner, spans = [], [], []
     for page, (texts, kinds) in enumerate(zip(group["texts"], group["kinds"])):
         for text, kind in zip(texts, kinds):
@@ -207,8 +233,12 @@ def _main_texts(group: pd.DataFrame) -> pd.DataFrame:
             spans.append((page, kind, len(words), len(words) + len(parts)))
             words += parts
             owner += [page] * len(parts)
-    covered = repeated_tokens(
-        pd.factorize(np.array(words, dtype=object))[0], np.array(owner, dtype=np.int64), LEAST_TOKENS)
+    pages = np.array(owner, dtype=np.int64)
+    covered = repeated_tokens(pd.factorize(np.array(words, dtype=object))[0], pages, LEAST_TOKENS)
+    if len(elsewhere):
+        starts = np.flatnonzero(np.isin(stretch_digests(words), elsewhere["digest"].to_numpy()))
+        starts = starts[pages[starts] == pages[starts + LEAST_TOKENS - 1]]
+        covered |= _stretched(len(words), starts, LEAST_TOKENS)
     has_article = ["article" in kinds for kinds in group["kinds"]]
     lines: list[list[str]] = [[] for _ in has_article]
     for page, kind, start, end in spans:
@@ -220,6 +250,45 @@ def _main_texts(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"page_id": group["page_id"], "url": group["url"], "text": ["\n".join(x) for x in lines]})
 
 
+def _page_digests(marked: bool) -> Callable[..., Iterator[tuple]]:
+    """Yields (bucket, digest) for the distinct stretches of a page that marks
+    an article, or of one that doesn't."""
+
+    def rows(html: str | None, bucket: str) -> Iterator[tuple]:
+        try:
+            found = [b for b in blocks(html, stop_at_article=not marked) if b[1] != "chrome"]
+        except ArticleFound:
+            return
+        if any(kind == "article" for _, kind in found) == marked:
+            words = [word for text, _ in found for word in text.split(" ")]
+            for digest in np.unique(stretch_digests(words)).tolist():
+                yield bucket, digest
+
+    return rows
+
+
+def _repeated_across_groups(pages: DataFrame) -> DataFrame:
+    """bucket and digest of the stretches of pages without an article that
+    several pages of their host hold, for ``pages`` (html, host, bucket) of
+    hosts with several groups. Pages with an article are only asked where a
+    host has others."""
+    host = F.regexp_replace("bucket", " [0-9]+$", "").alias("host")
+    schema = pa.schema([("bucket", pa.string()), ("digest", pa.int64())])
+
+    def digests(part: DataFrame, marked: bool) -> DataFrame:
+        return part.select("html", "bucket").mapInArrow(
+            per_row(_page_digests(marked), schema), "bucket string, digest long").select(host, "bucket", "digest")
+
+    undecided = staged(digests(pages, False), "page-stretches")
+    others = digests(pages.join(undecided.select("host").distinct(), "host", "leftsemi"), True)
+    # Counted in every task first, so a menu of all pages is a few partial counts.
+    repeated = (
+        undecided.select("host", "digest").unionByName(others.select("host", "digest"))
+        .groupBy("host", "digest").agg(F.count(F.lit(1)).alias("pages")).filter("pages > 1")
+    )
+    return undecided.distinct().join(repeated, ["host", "digest"], "leftsemi").select("bucket", "digest")
+
+
 def main_text(pages: DataFrame, group_chars: int = GROUP_CHARS) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html; other columns are
     ignored): page_id, url, text and n_chars (code points).
@@ -230,7 +299,8 @@ def main_text(pages: DataFrame, group_chars: int = GROUP_CHARS) -> DataFrame:
     are reported again. An empty table gives an empty result.
 
     A large host is dealt at random over groups of about ``group_chars``
-    characters of markup: what a fair share of its pages repeats shows in every group.
+    characters of markup. What its pages repeat is counted over all groups, so
+    the size of a group doesn't change the result.
     """
     fields = [("page_id", pa.int64()), ("url", pa.string()), ("texts", pa.list_(pa.string())),
               ("kinds", pa.list_(pa.string())), ("bucket", pa.string())]
@@ -248,13 +318,14 @@ def main_text(pages: DataFrame, group_chars: int = GROUP_CHARS) -> DataFrame:
         "large-hosts",
     )
     group = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
+    # One string, so that the groups of a host are dealt to different tasks.
+    dealt = rows.join(large, "host", "left").withColumn("bucket", F.concat_ws(" ", "host", group))
     return (
-        rows.join(large, "host", "left")
-        # One string, so that the groups of a host are dealt to different tasks.
-        .select("page_id", "url", "html", F.concat_ws(" ", "host", group).alias("bucket"))
+        dealt.select("page_id", "url", "html", "bucket")
         .mapInArrow(per_row(parse, pa.schema(fields), 1000),
                     "page_id long, url string, texts array<string>, kinds array<string>, bucket string")
         .groupBy("bucket")
+        .cogroup(_repeated_across_groups(dealt.filter("groups > 1")).groupBy("bucket"))
         .applyInPandas(_main_texts, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )
