@@ -22,11 +22,12 @@ from vigil.sources.tables import read_table
 SHARDS = 8
 
 # Prose of four languages, with long texts preferred; sources weigh alike. A
-# text is used twice at most.
+# text is used twice at most. Any other language, or none, weighs like a small one.
 TRAINING_MIX = mixing.Mix(
     weights={"domain": {"long-form": 0.7, "short-form": 0.3}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}},
     budget_share=0.8,
     max_epochs=2,
+    unlisted={"lang": 0.15},
 )
 
 

@@ -23,13 +23,16 @@ LEVELS = ("domain", "lang", "source")
 
 @dataclass(frozen=True)
 class Mix:
-    """Target weights by name at each level (others weigh 1), the budget as a
-    share of all tokens, how often a text may be used, and the seed."""
+    """Target weights by name at each level, the budget as a share of all tokens,
+    how often a text may be used, the seed, and for each level the weight of a
+    name that isn't listed: without one, it weighs like the lightest listed
+    name above 0, or 1 if there is none."""
 
     weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
     budget_share: float = 1.0
     max_epochs: int = 1
     seed: int = 17
+    unlisted: Mapping[str, float] = field(default_factory=dict)
 
 
 def token_estimate(text: Column) -> Column:
@@ -45,10 +48,11 @@ def length_domain(text: Column) -> Column:
 
 def _weight(level: str, mix: Mix) -> Column:
     given = mix.weights.get(level) or {}
+    other = F.lit(float(mix.unlisted.get(level, min((w for w in given.values() if w > 0), default=1.0))))
     if not given:
-        return F.lit(1.0)
+        return other
     table = F.create_map(*[F.lit(x) for name, w in given.items() for x in (name, float(w))])
-    return F.coalesce(F.try_element_at(table, F.col(level)), F.lit(1.0))
+    return F.coalesce(F.try_element_at(table, F.col(level)), other)
 
 
 def _shared_out(nodes: DataFrame, parents: list[str], child: str) -> DataFrame:
