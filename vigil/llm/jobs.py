@@ -9,6 +9,7 @@ from vigil.llm import (
     decontamination,
     exact_dedup,
     html_text,
+    language,
     mixing,
     pii,
     quality,
@@ -81,3 +82,9 @@ def training_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return language.identified(docs, language.train(docs))
