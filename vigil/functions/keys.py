@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,3 +21,10 @@ def date_key(date: Column) -> Column:
 def metric_key(api_key_col: Column, date_key_col: Column) -> Column:
     """Key of a daily metrics row: api_key + '_' + date_key."""
     return F.concat(api_key_col, F.lit("_"), date_key_col.cast("string"))
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, names: list[str], absent: bool = False) -> DataFrame:
+    """The rows whose key occurs in ``keys`` or, with ``absent``, doesn't; null is a
+    key like any other."""
+    same = reduce(Column.__and__, [F.col(f"_row.{n}").eqNullSafe(F.col(f"_key.{n}")) for n in names])
+    return rows.alias("_row").join(keys.alias("_key"), same, "left_anti" if absent else "left_semi")

@@ -19,7 +19,8 @@ _MONTH = ("api_name", "year", "month")
 
 
 def _by_month(checks: DataFrame) -> DataFrame:
-    return checks.withColumn("year", F.year("timestamp")).withColumn("month", F.month("timestamp"))
+    day = utc_date(F.col("timestamp"))
+    return checks.withColumn("year", F.year(day)).withColumn("month", F.month(day))
 
 
 def failure_cause(error_message: Column) -> Column:

@@ -33,6 +33,7 @@ from vigil.operators.references import (
     orphan_daily,
     require_no_orphans,
 )
+from vigil.plans import check_index
 from vigil.plans.model import Star
 from vigil.sources.warehouse import Warehouse
 
@@ -76,6 +77,7 @@ def load_cleaned(warehouse: Warehouse, check_log: DataFrame, as_of: dt.datetime
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("timestamp_filled").cast("long")).alias("filled"),
     )
+    check_index.reset(warehouse)
     warehouse.overwrite("cleaned_checks", cleaned)
     return {
         "raw_rows": int(raw_seen.get["rows"]),

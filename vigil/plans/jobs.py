@@ -241,8 +241,12 @@ def capture_to_metrics_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) ->
         "monitoring_id", "api_name", F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("timestamp"))
     captured = checks_from_responses(tables.read_http_responses(spark, tables_dir))
     folder = fresh_work_dir(spark, "capture")
-    land_records(captured.join(known, "monitoring_id", "left").select(*S.CHECK_COLUMNS).checkpoint(), folder)
-    landed = ingest_landing_json(read_landing_directory(spark, folder)).withColumnRenamed("file_name", "source_file")
+    records = captured.join(known, "monitoring_id", "left").select(*S.CHECK_COLUMNS).checkpoint()
+    files = (
+        read_landing_directory(spark, folder) if land_records(records, folder)
+        else spark.createDataFrame([], "file_name string, landed_at timestamp, body string")
+    )
+    landed = ingest_landing_json(files).withColumnRenamed("file_name", "source_file")
     return kpis_from_counts(daily_counts(clean_checks(landed, as_of)), "checks")
 
 
@@ -251,7 +255,7 @@ def orphan_checks_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> Data
     table, with the reason, and return its rows."""
     warehouse = new_warehouse(spark, "orphans")
     warehouse.overwrite("quarantine_checks", orphan_checks(_checked(spark, tables_dir, as_of)))
-    return warehouse.read("quarantine_checks")
+    return warehouse.read("quarantine_checks").select("monitoring_id", "api_name", "date", "reason")
 
 
 def orphan_daily_metrics_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:

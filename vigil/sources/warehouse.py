@@ -26,31 +26,61 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil import schemas as S
+from vigil.functions.keys import with_keys
 from vigil.session import checkpoint_root
 
 
 @dataclass(frozen=True)
 class TableSpec:
     key: tuple[str, ...]
+    schema: str
     partition: str | None = None
     # True when a key may appear under a different partition in a later batch.
     keys_move: bool = False
     # Rows of a partition are stored in this order, so that a scan for one value
     # skips the row groups of the others.
     order: str | None = None
+    # Parquet writer options, such as Bloom filters.
+    options: tuple[tuple[str, str], ...] = ()
 
 
+_SCORES = ", ".join(f"{name} double" for name in S.SCORE_COLUMNS)
+# Small row groups with a Bloom filter each, and short pages: a lookup of some ids
+# skips the others.
+_BY_ID = (
+    ("parquet.bloom.filter.enabled#monitoring_id", "true"),
+    ("parquet.bloom.filter.expected.ndv#monitoring_id", "200000"),
+    ("parquet.block.size", str(8 * 1024 * 1024)),
+    ("parquet.page.row.count.limit", "2000"),
+)
+
 TABLES: dict[str, TableSpec] = {
-    "dim_api": TableSpec(("api_key",)),
-    "dim_date": TableSpec(("date_key",)),
-    "cleaned_checks": TableSpec(("monitoring_id",), "date", keys_move=True),
-    "daily_metrics": TableSpec(("api_name", "date"), "date"),
-    "fact_api_checks": TableSpec(("check_key",), "date_key", keys_move=True, order="api_key"),
-    "fact_api_metrics": TableSpec(("metric_key",), "date_key"),
-    "quarantine_checks": TableSpec(("monitoring_id",)),
-    "quarantine_metrics": TableSpec(("api_name", "date")),
-    "rejected_files": TableSpec(("file_name",)),
-    "pending_days": TableSpec(("date",)),
+    "dim_api": TableSpec(("api_key",), "api_key string, api_name string, api_url string, api_category string"),
+    "dim_date": TableSpec(("date_key",), "date_key int, full_date date, month int, quarter int, year int"),
+    "cleaned_checks": TableSpec(
+        ("monitoring_id",),
+        "monitoring_id string, api_name string, timestamp timestamp, status_code int, response_time_ms double, "
+        "response_size_bytes bigint, availability_flag int, error_message string, landed_at timestamp, "
+        "source_file string, timestamp_filled boolean, date date",
+        "date", keys_move=True),
+    # Where the stored copy of each check came from; see vigil.plans.check_index.
+    "check_ids": TableSpec(
+        ("monitoring_id",), "monitoring_id string, landed_at timestamp, source_file string, date date, bucket int",
+        "bucket", order="monitoring_id", options=_BY_ID),
+    "daily_metrics": TableSpec(("api_name", "date"), f"api_name string, {_SCORES}, date date", "date"),
+    "fact_api_checks": TableSpec(
+        ("check_key",),
+        "check_key string, api_key string, status_code int, response_time_ms double, response_size_bytes bigint, "
+        "availability_flag int, check_ts timestamp, date_key int",
+        "date_key", keys_move=True, order="api_key"),
+    "fact_api_metrics": TableSpec(("metric_key",), f"metric_key string, api_key string, {_SCORES}, date_key int", "date_key"),
+    "quarantine_checks": TableSpec(
+        ("monitoring_id",), "monitoring_id string, api_name string, reason string, date date",
+        "date", keys_move=True, order="api_name"),
+    "quarantine_metrics": TableSpec(("api_name", "date"), "api_name string, date date, reason string"),
+    "rejected_files": TableSpec(("file_name",), "file_name string, landed_at timestamp"),
+    "pending_days": TableSpec(("date",), "date date"),
 }
 
 
@@ -121,10 +151,9 @@ class Warehouse:
         return self.try_read(name) is not None
 
     def read(self, name: str) -> DataFrame:
+        """The table; until rows are written to it, it is empty."""
         df = self.try_read(name)
-        if df is None:
-            raise FileNotFoundError(f"table {name} has not been written under {self.root}")
-        return df
+        return self.spark.createDataFrame([], TABLES[name].schema) if df is None else df
 
     def _writer(self, df: DataFrame, name: str, mode: str, dynamic: bool):
         spec = TABLES[name]
@@ -138,7 +167,7 @@ class Warehouse:
         writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         if spec.partition:
             writer = writer.partitionBy(spec.partition)
-        return writer
+        return writer.options(**dict(spec.options))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace the whole table. Without rows, its schema is kept next to
@@ -217,20 +246,19 @@ class Warehouse:
         if retired is not None:
             batch_keys = batch_keys.unionByName(retired.select(*keys))
         if spec.partition is None:
-            self.overwrite(name, old.join(batch_keys, keys, "left_anti").unionByName(batch))
+            self.overwrite(name, with_keys(old, batch_keys, keys, absent=True).unionByName(batch))
             return []
         part = spec.partition
         touched_parts = batch.select(part)
         if spec.keys_move and moved_from is None:
-            older = old.select(*keys, part).join(batch_keys, keys, "left_semi").select(part)
+            older = with_keys(old.select(*keys, part), batch_keys, keys).select(part)
             touched_parts = touched_parts.unionByName(older)
         # Bounded by the number of partitions (days), not by rows.
         touched = sorted({r[0] for r in touched_parts.distinct().collect()} | set(moved_from or []))
         if not touched:
             return []
         merged = (
-            old.filter(F.col(part).isin(touched))
-            .join(batch_keys, keys, "left_anti")
+            with_keys(old.filter(F.col(part).isin(touched)), batch_keys, keys, absent=True)
             .unionByName(batch)
             .checkpoint()
         )
