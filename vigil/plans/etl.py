@@ -1,9 +1,9 @@
 """The one-shot batch run: clean raw checks, roll up daily KPIs, load the star
 schema with keyed upserts and export the five standard reports.
 
-Each stage writes a table and the next stage reads it back, so the run can be
-resumed from any stage and a lost executor never forces recomputation from the
-raw data. Running the job twice on the same input leaves every table
+Each stage writes a table and the next stage reads it back, so a run that was cut off
+can resume at the stage it was in (``run_etl(resume=True)``) and a lost executor never
+forces recomputation from the raw data. Running the job twice on the same input leaves every table
 unchanged: overwrites are deterministic and fact loads are keyed upserts.
 Errors propagate; a failed run never returns an empty result.
 """
@@ -33,7 +33,7 @@ from vigil.operators.references import (
     orphan_daily,
     require_no_orphans,
 )
-from vigil.plans import check_index
+from vigil.plans import check_index, run_record
 from vigil.plans.model import Star
 from vigil.sources.warehouse import Warehouse
 
@@ -177,6 +177,9 @@ def export_reports(warehouse: Warehouse, export_dir: str) -> dict[str, int]:
     return written
 
 
+STAGES = ("clean", "metrics", "load", "export")
+
+
 def run_etl(
     check_log: DataFrame,
     monitor_config: DataFrame,
@@ -186,28 +189,62 @@ def run_etl(
     mode: str = QUARANTINE,
     export_dir: str | None = None,
     export: bool = True,
+    resume: bool = False,
 ) -> EtlResult:
-    """Run every stage over all of ``check_log``; see the module docstring.
-    ``export=False`` skips the CSV exports."""
+    """Run the stages clean, metrics, load and export over all of ``check_log``; see the
+    module docstring. ``export=False`` skips the CSV exports. With ``resume``, the
+    warehouse keeps a record of finished stages, and those that an earlier run finished
+    on the same input aren't repeated; the result then has the counts of the others."""
     if mode not in (STRICT, QUARANTINE):
         raise ValueError(f"mode must be {STRICT!r} or {QUARANTINE!r}, not {mode!r}")
     result = EtlResult(warehouse)
-    result.counts.update(load_cleaned(warehouse, check_log, as_of))
-    load_daily_metrics(warehouse)
-    load_dimensions(warehouse, monitor_config, api_catalog, as_of)
-    cleaned = warehouse.read("cleaned_checks")
-    daily = warehouse.read("daily_metrics")
+
+    def clean() -> int:
+        result.counts.update(load_cleaned(warehouse, check_log, as_of))
+        return result.counts["cleaned_rows"]
+
+    def load() -> int:
+        load_dimensions(warehouse, monitor_config, api_catalog, as_of)
+        result.counts.update(load_facts(warehouse, mode))
+        return result.counts["fact_check_rows"] + result.counts["fact_metric_rows"]
+
+    def write_reports() -> int:
+        result.exports = export_reports(warehouse, export_dir or warehouse.path("exports"))
+        return sum(result.exports.values())
+
+    work = {"clean": clean, "metrics": lambda: load_daily_metrics(warehouse), "load": load, "export": write_reports}
+    stages = [stage for stage in STAGES if export or stage != "export"]
+    recorded = resume or warehouse.exists("run_stages")
+    if not recorded:
+        for stage in stages:
+            work[stage]()
+        return result
+    version = run_record.input_version(check_log, monitor_config, api_catalog, as_of, mode)
+    done = run_record.standing(warehouse, stages, version) if resume else []
+    todo, run = stages[len(done):], run_record.next_run(warehouse)
+    if todo:
+        run_record.note(warehouse, run, todo, version)
+    for stage in todo:
+        rows = work[stage]()
+        if stage == "metrics":
+            rows = warehouse.read("daily_metrics").count()
+        run_record.note(warehouse, run, [stage], version, rows)
+    return result
+
+
+def load_facts(warehouse: Warehouse, mode: str) -> dict[str, int]:
+    """Load both facts from the cleaned checks and the daily KPIs."""
+    cleaned, daily = warehouse.read("cleaned_checks"), warehouse.read("daily_metrics")
     dims = warehouse_dimensions(warehouse)
     if mode == STRICT:
         # Both facts are checked before either is written.
         require_no_orphans(orphan_checks(check_references_of_checks(cleaned, *dims)), "fact_api_checks")
         require_no_orphans(orphan_daily(check_references_of_daily(daily, *dims)), "fact_api_metrics")
-    result.counts["fact_check_rows"] = load_fact_checks(warehouse, cleaned, mode, dims)
-    result.counts["fact_metric_rows"] = load_fact_metrics(warehouse, daily, mode, dims)
-    result.counts["rejected_rows"] = warehouse.read("quarantine_checks").count() if mode == QUARANTINE else 0
-    if export:
-        result.exports = export_reports(warehouse, export_dir or warehouse.path("exports"))
-    return result
+    return {
+        "fact_check_rows": load_fact_checks(warehouse, cleaned, mode, dims),
+        "fact_metric_rows": load_fact_metrics(warehouse, daily, mode, dims),
+        "rejected_rows": warehouse.read("quarantine_checks").count() if mode == QUARANTINE else 0,
+    }
 
 
 def audit_row(counts: dict[str, int]) -> list[tuple[int, ...]]:

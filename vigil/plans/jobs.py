@@ -48,6 +48,7 @@ from vigil.plans.etl import (
     write_csv,
 )
 from vigil.plans.model import Star
+from vigil.plans.refresh import repair_service_names
 from vigil.session import fresh_work_dir
 from vigil.sources import tables
 from vigil.sources.landing import (
@@ -266,6 +267,16 @@ def orphan_daily_metrics_job(spark: SparkSession, tables_dir: str, as_of=AS_OF)
     return orphan_daily(check_references_of_daily(daily_metrics(cleaned), *dims))
 
 
+def repair_service_names_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Run the batch job, then load the checks that were rejected only for the spelling
+    of their service; return the service-days that gained checks."""
+    warehouse = new_warehouse(spark, "names")
+    run_etl(
+        tables.read_check_log(spark, tables_dir), tables.read_monitor_config(spark, tables_dir),
+        tables.read_api_catalog(spark, tables_dir), warehouse, as_of, export=False)
+    return repair_service_names(warehouse)
+
+
 def _etl(spark: SparkSession, tables_dir: str, as_of, mode: str):
     return run_etl(
         tables.read_check_log(spark, tables_dir),

@@ -479,3 +479,23 @@ captured AS (
 ),{_CAPTURED_DAILY}
 SELECT d.api_name, d.date, n.n AS checks, {_SCORES}
 FROM daily d JOIN daily_counts n ON n.api_name = d.api_name AND n.date = d.date"""
+
+
+# Names without outer white space and in small letters; each stands for one service.
+_BLANKS = " || ".join(f"chr({c})" for c in (*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288))
+_REPAIRED_CTES = f"""{CHECKED_CTES},
+plain_names AS (
+  SELECT lower(trim(api_name, {_BLANKS})) AS plain, min(api_name) AS right_name FROM dim_api GROUP BY plain HAVING count(*) = 1
+),
+repaired AS (
+  SELECT c.monitoring_id, p.right_name, c.date
+  FROM checked c JOIN plain_names p ON p.plain = lower(trim(c.api_name, {_BLANKS})) JOIN dim_date d ON d.full_date = c.date
+  WHERE c.reason = 'unknown_service'
+),
+renamed AS (
+  SELECT c.* REPLACE (coalesce(r.right_name, c.api_name) AS api_name) FROM cleaned c LEFT JOIN repaired r USING (monitoring_id)
+)"""
+_REPAIRED_DAILY = DAILY_CTES[len(CLEANED_CTES):].replace("FROM cleaned", "FROM renamed")
+REPAIR_SERVICE_NAMES_SQL = f"""WITH {_REPAIRED_CTES}{_REPAIRED_DAILY},
+gained AS (SELECT right_name AS api_name, date, count(*) AS repaired_checks FROM repaired GROUP BY ALL)
+SELECT api_name, date, repaired_checks, {_SCORES} FROM gained JOIN daily USING (api_name, date)"""

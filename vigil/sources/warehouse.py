@@ -80,6 +80,14 @@ TABLES: dict[str, TableSpec] = {
         "date", keys_move=True, order="api_name"),
     "quarantine_metrics": TableSpec(("api_name", "date"), "api_name string, date date, reason string"),
     "rejected_files": TableSpec(("file_name",), "file_name string, landed_at timestamp"),
+    "monthly_report": TableSpec(
+        ("api_name", "year", "month"),
+        "api_name string, year int, month int, avg_sla_score double, avg_reliability_score double, avg_health_score double, "
+        "avg_uptime_percentage double, avg_error_rate double, avg_response_time_ms double"),
+    "file_audit": TableSpec(
+        ("file_name",),
+        "file_name string, landed_at timestamp, rejected boolean, records bigint, loaded_checks bigint, rejected_checks bigint"),
+    "run_stages": TableSpec(("run", "stage"), "run int, stage string, input string, rows bigint"),
     "pending_days": TableSpec(("date",), "date date"),
 }
 
