@@ -74,7 +74,7 @@ def test_equals_brute_force(make_docs):
     for i, lines in enumerate(texts):
         at, run = 0, []
         for line in [*lines, None]:
-            if line in seen:
+            if line and line in seen:
                 run.append((at, at + len(line)))
             else:
                 if 9 * len(run) >= passages.LEAST_STRETCH:
