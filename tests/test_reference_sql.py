@@ -22,6 +22,10 @@ CASES = {
     "failure_causes": (jobs.failure_causes_job, R.FAILURE_CAUSES_SQL),
     "latency_percentiles": (jobs.latency_percentiles_job, R.LATENCY_PERCENTILES_SQL),
     "outages": (jobs.outages_job, R.OUTAGES_SQL),
+    "error_budget": (jobs.error_budget_job, R.ERROR_BUDGET_SQL),
+    "latency_spikes": (jobs.latency_spikes_job, R.LATENCY_SPIKES_SQL),
+    "retry_effect": (jobs.retry_effect_job, R.RETRY_EFFECT_SQL),
+    "repair_service_names": (jobs.repair_service_names_job, R.REPAIR_SERVICE_NAMES_SQL),
     "check_coverage": (jobs.check_coverage_job, R.CHECK_COVERAGE_SQL),
     "period_comparison": (jobs.period_comparison_job, R.PERIOD_COMPARISON_SQL),
     "capture_to_metrics": (jobs.capture_to_metrics_job, R.CAPTURE_TO_METRICS_SQL),

@@ -26,8 +26,12 @@ def exact_mean(col: Column) -> Column:
     NaN is not a number to average: it turns into NULL on the decimal cast and
     is skipped like a missing value.
     """
-    value = col.try_cast(_EXACT)
-    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+    return F.try_divide(exact_sum(col).cast("double"), F.count(col.try_cast(_EXACT)))
+
+
+def exact_sum(col: Column) -> Column:
+    """Sum of a two-decimal column as a decimal, without null and NaN."""
+    return F.sum(col.try_cast(_EXACT))
 
 
 def percentage(part: Column, total: Column, when_empty: float) -> Column:

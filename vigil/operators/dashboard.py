@@ -184,10 +184,30 @@ def recent_checks(
     )
 
 
-def recent_checks_by_time(fact_checks: DataFrame, dim_api: DataFrame, api_name: str, limit: int = 50) -> DataFrame:
-    """The ``limit`` most recent checks of one service by check time."""
+# Days that a search for recent checks takes in at first; each further step takes four times as many.
+_FIRST_DAYS = 7
+
+
+def _of_newest_days(checks: DataFrame, limit: int, newest: dt.date) -> DataFrame:
+    """The checks of as many days as it takes to find ``limit`` of them, from ``newest``
+    backwards and with all later ones. Only the partitions of these days are read; when
+    four steps find too few, all are."""
+    for step in range(4):
+        first = newest - dt.timedelta(days=_FIRST_DAYS * 4**step)
+        recent = checks.filter(F.col("date_key") >= first.year * 10000 + first.month * 100 + first.day)
+        if recent.limit(limit).count() == limit:
+            return recent
+    return checks
+
+
+def recent_checks_by_time(
+    fact_checks: DataFrame, dim_api: DataFrame, api_name: str, limit: int = 50, newest: dt.date | None = None
+) -> DataFrame:
+    """The ``limit`` most recent checks of one service by check time. With ``newest``, a day
+    near the last one, earlier days are read only as far as needed."""
+    checks = _checks_of(fact_checks, dim_api, api_name)
     return (
-        _checks_of(fact_checks, dim_api, api_name)
+        (checks if newest is None else _of_newest_days(checks, limit, newest))
         .orderBy(F.col("check_ts").desc(), F.col("check_key").desc())
         .limit(limit)
         .select(

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil import schemas as S
 from vigil.functions.numeric import percentage, round2
 from vigil.functions.timestamps import utc_date
 
@@ -149,3 +150,53 @@ def check_coverage(checks: DataFrame, dim_api: DataFrame, first: dt.date, last:
         covered.alias("cycles_covered"),
         round2(covered * 100 / CYCLES_A_DAY).alias("coverage"),
     )
+
+
+# Uptime that a service should reach: the lower limit of Healthy.
+TARGET_UPTIME = S.HEALTHY_MIN_UPTIME
+
+
+def error_budget(checks: DataFrame, target: float = TARGET_UPTIME) -> DataFrame:
+    """How much of a month's allowed failures each service has used, in percent, and the
+    failed check with which they were used up (null: they weren't).
+
+    Failures are counted by hour first. Only the hour in which the budget runs out is then
+    looked at check by check, so that a busy service isn't sorted as a whole.
+    """
+    hour = F.floor(F.unix_seconds("timestamp") / 3600)
+    failed = F.col("availability_flag") == 0
+    timed = _by_month(checks).withColumn("hour", hour)
+    hours = timed.groupBy(*_MONTH, "hour").agg(F.count(F.lit(1)).alias("checks"), F.count(F.when(failed, 1)).alias("failed"))
+    month = Window.partitionBy(*_MONTH)
+    # Allowed failures times 100, in whole numbers where the target is one.
+    allowed = F.col("checks") * (100 - target)
+    totals = hours.groupBy(*_MONTH).agg(F.sum("checks").alias("checks"), F.sum("failed").alias("failed_checks"))
+    running = hours.drop("checks").withColumn("upto", F.sum("failed").over(month.orderBy("hour")))
+    last = running.join(totals, list(_MONTH)).filter(
+        (F.col("upto") * 100 > allowed) & ((F.col("upto") - F.col("failed")) * 100 <= allowed)
+    ).select(*_MONTH, "hour", "checks", (F.col("upto") - F.col("failed")).alias("before"))
+    order = month.orderBy("timestamp", "monitoring_id").rowsBetween(Window.unboundedPreceding, 0)
+    exhausted = (
+        timed.filter(failed).join(last, [*_MONTH, "hour"])
+        .withColumn("upto", F.col("before") + F.count(F.lit(1)).over(order))
+        .filter(F.col("upto") * 100 > allowed).groupBy(*_MONTH).agg(F.min("timestamp").alias("exhausted_at"))
+    )
+    used = round2(F.col("failed_checks") * 10000 / allowed)
+    return totals.withColumn("budget_used", used).join(exhausted, list(_MONTH), "left")
+
+
+def latency_spikes(star: DataFrame, days: int = 28, least_days: int = 7, factor: float = 2.0) -> DataFrame:
+    """Service-days at least ``factor`` times as slow as usual: as the median of the
+    service's days in the ``days`` before, of which there must be ``least_days``. Days
+    without any latency count neither as spikes nor as usual."""
+    measured = star.filter(F.col("average_response_time") > 0).select(
+        "api_name", F.col("full_date").alias("date"), "average_response_time")
+    past = Window.partitionBy("api_name").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    earlier = F.sort_array(F.collect_list("average_response_time").over(past))
+    # The smallest value that half of them don't exceed.
+    median = F.try_element_at("earlier", F.ceil(F.size("earlier") / 2).cast("int"))
+    return (
+        measured.withColumn("earlier", earlier).filter(F.size("earlier") >= least_days)
+        .select("api_name", "date", "average_response_time", median.alias("usual_response_time"))
+        .filter(F.col("average_response_time") >= factor * F.col("usual_response_time"))
+    )

@@ -20,26 +20,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil import schemas as S
-from vigil.functions.numeric import exact_mean, percentage, round2
+from vigil.functions.numeric import exact_sum, percentage, round2
 from vigil.functions.status import is_successful
 from vigil.functions.timestamps import utc_date
 
 
-def daily_counts(cleaned: DataFrame) -> DataFrame:
-    """Per (api_name, date): checks, available checks, 2xx checks, mean latency."""
+# What the scores of a service-day follow from. Totals of different checks add up.
+TOTALS = ("checks", "available", "successful", "latency_sum", "latencies")
+_SUM_TYPES = {"latency_sum": "decimal(30,2)"}
+
+
+def _typed_totals(totals: DataFrame) -> DataFrame:
+    return totals.select("api_name", "date", *[F.col(c).cast(_SUM_TYPES.get(c, "bigint")).alias(c) for c in TOTALS])
+
+
+def daily_totals(cleaned: DataFrame) -> DataFrame:
+    """Per (api_name, date): checks, available checks, 2xx checks, the exact sum of the
+    latencies and their number. NULL service names are left out."""
     with_date = cleaned if "date" in cleaned.columns else cleaned.withColumn("date", utc_date(F.col("timestamp")))
-    return (
+    latency = F.col("response_time_ms")
+    return _typed_totals(
         with_date.filter(F.col("api_name").isNotNull())
         .groupBy("api_name", "date")
         .agg(
             F.count(F.lit(1)).alias("checks"),
             F.sum("availability_flag").alias("available"),
             F.count(F.when(is_successful(F.col("status_code")), F.lit(1))).alias("successful"),
-            exact_mean(F.col("response_time_ms")).alias("mean_latency"),
+            F.coalesce(exact_sum(latency), F.lit(0)).alias("latency_sum"),
+            F.count(F.when(~F.isnan(latency), latency)).alias("latencies"),
         )
     )
 
 
+def added_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """Totals of the checks behind both tables."""
+    both = totals.select("api_name", "date", *TOTALS).unionByName(more)
+    return _typed_totals(both.groupBy("api_name", "date").agg(*[F.sum(c).alias(c) for c in TOTALS]))
+
+
+def _with_mean(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("mean_latency", F.try_divide(F.col("latency_sum").cast("double"), F.col("latencies")))
+
+
+def daily_counts(cleaned: DataFrame) -> DataFrame:
+    """Per (api_name, date): checks, available checks, 2xx checks, mean latency."""
+    return _with_mean(daily_totals(cleaned)).select("api_name", "date", "checks", "available", "successful", "mean_latency")
+
+
+def kpis_with_totals(totals: DataFrame) -> DataFrame:
+    """Daily KPI rows next to the totals that they follow from."""
+    return kpis_from_counts(_with_mean(totals), *TOTALS)
+
+
 def kpis_from_counts(counts: DataFrame, *keep: str) -> DataFrame:
     """The six scores from the counts of a service-day, next to the counts to ``keep``."""
     n, a, s = F.col("checks"), F.col("available"), F.col("successful")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.numeric import round2
+from vigil.functions.numeric import percentage, round2
 from vigil.functions.status import is_available
 
 _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
@@ -66,3 +66,26 @@ def checks_from_responses(responses: DataFrame) -> DataFrame:
         .otherwise(F.col("last.error_text"))
         .alias("error_message"),
     )
+
+
+# Seconds that a probe waits after its k-th try are this to the power of k.
+BACK_OFF = 1.5
+
+
+def retry_effect(responses: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """What retries hide, per service: availability at the first try next to the recorded
+    one, and the seconds that tries and waits cost before the last try."""
+    available = is_available(F.col("status_code"))
+    spent = F.when(F.isnan("elapsed_ms") | F.col("elapsed_ms").isNull(), 0.0).otherwise(F.col("elapsed_ms") / 1000)
+    attempt = F.struct("attempt", available.alias("available"), spent.alias("spent"))
+    tries = responses.groupBy("monitoring_id").agg(
+        F.min(attempt).alias("first"), F.max(attempt).alias("last"), F.count(F.lit(1)).alias("tries"),
+        F.sum(spent).alias("spent"))
+    waits = (F.pow(F.lit(BACK_OFF), F.col("tries")) - BACK_OFF) / (BACK_OFF - 1)
+    named = cleaned.select("monitoring_id", "api_name").filter(F.col("api_name").isNotNull())
+    share = lambda column: percentage(F.count(F.when(F.col(column), 1)), F.count(F.lit(1)), 100.0)
+    return tries.join(named, "monitoring_id").groupBy("api_name").agg(
+        F.count(F.lit(1)).alias("checks"), F.count(F.when(F.col("tries") > 1, 1)).alias("retried_checks"),
+        F.count(F.when(~F.col("first.available") & F.col("last.available"), 1)).alias("recovered_checks"),
+        share("first.available").alias("first_try_uptime"), share("last.available").alias("uptime_percentage"),
+        F.sum(F.col("spent") - F.col("last.spent") + waits).alias("retry_seconds"))

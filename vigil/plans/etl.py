@@ -22,7 +22,7 @@ from vigil import schemas as S
 from vigil.operators import reports
 from vigil.operators.cleaning import clean_checks
 from vigil.operators.dimensions import build_dim_api, build_dim_date
-from vigil.operators.metrics import daily_metrics
+from vigil.operators.metrics import daily_totals, kpis_with_totals
 from vigil.operators.references import (
     check_references_of_checks,
     check_references_of_daily,
@@ -88,7 +88,7 @@ def load_cleaned(warehouse: Warehouse, check_log: DataFrame, as_of: dt.datetime
 
 def load_daily_metrics(warehouse: Warehouse) -> None:
     """Recompute the daily KPI table from the cleaned checks."""
-    warehouse.overwrite("daily_metrics", daily_metrics(warehouse.read("cleaned_checks")))
+    warehouse.overwrite("daily_metrics", kpis_with_totals(daily_totals(warehouse.read("cleaned_checks"))))
 
 
 def load_dimensions(

@@ -34,7 +34,7 @@ from vigil.operators.references import (
     orphan_checks,
     orphan_daily,
 )
-from vigil.operators.responses import checks_from_responses, response_sizes
+from vigil.operators.responses import checks_from_responses, response_sizes, retry_effect
 from vigil.plans.etl import (
     AUDIT_SCHEMA,
     QUARANTINE,
@@ -219,11 +219,32 @@ def latency_percentiles_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -
     return diagnostics.latency_percentiles(_checked(spark, tables_dir, as_of).filter("reason is null"))
 
 
+def _timed(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
+    """Accepted checks whose own time could be read."""
+    return _checked(spark, tables_dir, as_of, lineage=True).filter("reason is null and not timestamp_filled")
+
+
+def error_budget_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """How much of each month's allowed downtime a service has used, and since when it
+    is used up."""
+    return diagnostics.error_budget(_timed(spark, tables_dir, as_of))
+
+
+def latency_spikes_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Days on which a service was far slower than in the weeks before."""
+    return diagnostics.latency_spikes(report_star(spark, tables_dir, as_of).rows())
+
+
+def retry_effect_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Availability at the first try against the recorded one, and what retrying cost."""
+    cleaned = clean_checks(tables.read_check_log(spark, tables_dir), as_of)
+    return retry_effect(tables.read_http_responses(spark, tables_dir), cleaned)
+
+
 def outages_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Unbroken runs of failed checks per service; checks without a readable time
     have no place in the order and are left out."""
-    timed = _checked(spark, tables_dir, as_of, lineage=True).filter("reason is null and not timestamp_filled")
-    return diagnostics.outages(timed)
+    return diagnostics.outages(_timed(spark, tables_dir, as_of))
 
 
 def check_coverage_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -478,7 +499,7 @@ def recent_checks_by_time_job(spark, tables_dir, as_of=AS_OF, api_name=None, lim
     """Latest checks of one service by check time; by default the busiest."""
     name = api_name if api_name is not None else busiest_service(spark, tables_dir)
     star = report_star(spark, tables_dir, as_of)
-    return dashboard.recent_checks_by_time(star.fact_api_checks, star.dim_api, name, limit)
+    return dashboard.recent_checks_by_time(star.fact_api_checks, star.dim_api, name, limit, as_of_date(as_of))
 
 
 def service_names_job(spark, tables_dir):

@@ -499,3 +499,43 @@ _REPAIRED_DAILY = DAILY_CTES[len(CLEANED_CTES):].replace("FROM cleaned", "FROM r
 REPAIR_SERVICE_NAMES_SQL = f"""WITH {_REPAIRED_CTES}{_REPAIRED_DAILY},
 gained AS (SELECT right_name AS api_name, date, count(*) AS repaired_checks FROM repaired GROUP BY ALL)
 SELECT api_name, date, repaired_checks, {_SCORES} FROM gained JOIN daily USING (api_name, date)"""
+
+ERROR_BUDGET_SQL = f"""WITH {CHECKED_CTES},
+timed AS (
+  SELECT api_name, year(date) AS year, month(date) AS month, "timestamp", availability_flag = 0 AS failed,
+    count(*) OVER (PARTITION BY api_name, year(date), month(date)) AS n,
+    sum(CAST(availability_flag = 0 AS INT)) OVER (
+      PARTITION BY api_name, year(date), month(date) ORDER BY "timestamp", monitoring_id ROWS UNBOUNDED PRECEDING) AS upto
+  FROM checked WHERE reason IS NULL AND NOT timestamp_filled
+)
+SELECT api_name, year, month, count(*) AS checks, count(*) FILTER (WHERE failed) AS failed_checks,
+  round(count(*) FILTER (WHERE failed) * 5000.0::DOUBLE / count(*), 2) AS budget_used,
+  min("timestamp") FILTER (WHERE failed AND upto * 50 > n) AS exhausted_at
+FROM timed GROUP BY api_name, year, month"""
+
+LATENCY_SPIKES_SQL = f"""WITH {STAR_CTES},
+measured AS (SELECT api_name, full_date AS date, average_response_time FROM star WHERE average_response_time > 0),
+usual AS (
+  SELECT a.api_name, a.date, a.average_response_time, quantile_disc(b.average_response_time, 0.5) AS usual_response_time
+  FROM measured a JOIN measured b ON a.api_name = b.api_name AND b.date BETWEEN a.date - 28 AND a.date - 1
+  GROUP BY ALL HAVING count(*) >= 7
+)
+SELECT * FROM usual WHERE average_response_time >= 2 * usual_response_time"""
+
+RETRY_EFFECT_SQL = f"""WITH {CLEANED_CTES},
+tries AS (
+  SELECT monitoring_id, attempt, coalesce(status_code BETWEEN 200 AND 399, false) AS available,
+    CASE WHEN elapsed_ms IS NULL OR isnan(elapsed_ms) THEN 0 ELSE elapsed_ms / 1000 END AS spent,
+    row_number() OVER (PARTITION BY monitoring_id ORDER BY attempt) AS k, count(*) OVER (PARTITION BY monitoring_id) AS n
+  FROM http_responses
+),
+checks AS (
+  SELECT monitoring_id, max(n) AS n, bool_or(available) FILTER (WHERE k = 1) AS first_ok,
+    bool_or(available) FILTER (WHERE k = n) AS last_ok, coalesce(sum(spent + 1.5 ** k) FILTER (WHERE k < n), 0) AS lost
+  FROM tries GROUP BY monitoring_id
+)
+SELECT api_name, count(*) AS checks, count(*) FILTER (WHERE n > 1) AS retried_checks,
+  count(*) FILTER (WHERE NOT first_ok AND last_ok) AS recovered_checks,
+  round(count(*) FILTER (WHERE first_ok)::DOUBLE / count(*) * 100, 2) AS first_try_uptime,
+  round(count(*) FILTER (WHERE last_ok)::DOUBLE / count(*) * 100, 2) AS uptime_percentage, sum(lost) AS retry_seconds
+FROM checks JOIN cleaned USING (monitoring_id) WHERE api_name IS NOT NULL GROUP BY api_name"""

@@ -68,7 +68,12 @@ TABLES: dict[str, TableSpec] = {
     "check_ids": TableSpec(
         ("monitoring_id",), "monitoring_id string, landed_at timestamp, source_file string, date date, bucket int",
         "bucket", order="monitoring_id", options=_BY_ID),
-    "daily_metrics": TableSpec(("api_name", "date"), f"api_name string, {_SCORES}, date date", "date"),
+    # With the totals behind the scores, to which later checks are added.
+    "daily_metrics": TableSpec(
+        ("api_name", "date"),
+        "api_name string, checks bigint, available bigint, successful bigint, latency_sum decimal(30,2), latencies bigint, "
+        f"{_SCORES}, date date",
+        "date"),
     "fact_api_checks": TableSpec(
         ("check_key",),
         "check_key string, api_key string, status_code int, response_time_ms double, response_size_bytes bigint, "
