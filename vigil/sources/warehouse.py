@@ -113,6 +113,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _exists(self, folder: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def _versions(self, name: str) -> list[tuple[str, bool]]:
         """Version folders of an unpartitioned table in order, and whether each is
         complete."""
@@ -226,11 +230,9 @@ class Warehouse:
         present = {r[0] for r in df.select(spec.partition).distinct().collect()}
         empty_schema = df.drop(spec.partition).schema
         for value in set(partitions) - present:
-            (
-                self.spark.createDataFrame([], empty_schema)
-                .write.mode("overwrite")
-                .parquet(f"{self.path(name)}/{spec.partition}={value}")
-            )
+            folder = f"{self.path(name)}/{spec.partition}={value}"
+            if self._exists(folder):
+                self.spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(folder)
 
     def upsert(
         self, name: str, batch: DataFrame, moved_from: list | None = None, retired: DataFrame | None = None
