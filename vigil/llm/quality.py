@@ -104,7 +104,9 @@ def votes(model: Model, counts: np.ndarray) -> np.ndarray:
     most = min(model.settings.neighbours, close.shape[1])
     best = np.argpartition(-close, most - 1, axis=1)[:, :most]
     weight = np.maximum(np.take_along_axis(close, best, axis=1), 0.01) ** 8
-    return (weight * model.labels[best]).sum(axis=1) / weight.sum(axis=1)
+    scores = (weight * model.labels[best]).sum(axis=1) / weight.sum(axis=1)
+    # Without a word a text is like no labelled one.
+    return np.where(counts[:, TRIPLES:].sum(axis=1) > 0, scores, 0.0)
 
 
 def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Model:
@@ -145,7 +147,7 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     doc_id, held_out, score (0 to 1, higher: better) and predicted (1 from a
     score of 0.3).
 
-    Null counts as empty text, and empty texts are scored like others. A null
+    Null counts as empty text, and a text without any word scores 0. A null
     doc_id isn't held out. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -164,7 +166,8 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def accepted(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score 0.3 or more."""
+    """The rows of ``docs``, with all their columns, that score 0.3 or more. Rows without
+    a word go, repeated rows stay or go together, and an empty table stays empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index("text")
 
