@@ -2,6 +2,8 @@ import datetime as dt
 import random
 from itertools import groupby
 
+from pyspark.sql import functions as F
+
 from tests.conftest import as_bag, rows
 from vigil.operators import diagnostics, reports
 
@@ -54,3 +56,17 @@ def test_leaderboard_movement(spark):
     before = spark.createDataFrame([("a", 1, 85.0), ("b", 2, 84.0)], ddl)
     assert rows(reports.leaderboard_movement(now, before)) == [
         ("b", 1, 90.0, 2, 84.0, 1), ("a", 2, 80.0, 1, 85.0, -1), ("c", 3, 70.0, None, None, None)]
+
+
+def test_months_are_those_of_utc(spark):
+    # Half an hour into March in UTC is still February in New York.
+    checks = spark.createDataFrame(
+        [("1", "a", dt.datetime(2026, 3, 1, 0, 30), 0, None), ("2", "a", dt.datetime(2026, 3, 1, 9), 0, None)], DDL
+    ).withColumn("response_time_ms", F.lit(5.0)).cache()
+    checks.count()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = [diagnostics.failure_causes(checks), diagnostics.latency_percentiles(checks), diagnostics.error_budget(checks)]
+        assert [[(r.year, r.month) for r in table.collect()] for table in found] == [[(2026, 3)]] * 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
