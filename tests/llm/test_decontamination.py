@@ -48,6 +48,23 @@ def test_every_copy_within_the_budget_is_found(spark, make_docs):
     assert clean.columns == docs.columns and [r.doc_id for r in clean.collect()] == [100]
 
 
+def reworded(text, places):
+    return " ".join("extraordinarily" if i in places else w for i, w in enumerate(text.split()))
+
+
+def test_copies_with_words_replaced_are_found(spark, make_docs):
+    count = len(ITEM.split())
+    changes = [{i} for i in range(count)] + [{i, (i + 7) % count} for i in range(count)]
+    rows = [(i, f"Some words before. {reworded(ITEM, places)} And after.", "en", "a") for i, places in enumerate(changes)]
+    # Three words replaced are one too many, and so is one in a short item.
+    rows += [(100, reworded(ITEM, {2, 9, 16}), "en", "a"), (101, "Who built the last boat?", "en", "a")]
+    benchmark = spark.createDataFrame([(7, ITEM), (8, "Who built the first boat?")], "item_id long, text string")
+    found = decontamination.contaminated(make_docs(rows), benchmark).collect()
+    assert {r.doc_id for r in found} == set(range(len(changes)))
+    for r in found:
+        assert r.item_id == 7 and r.edits == plain_distance(ITEM.lower(), rows[r.doc_id][1].lower())
+
+
 @pytest.mark.parametrize("block_chars", [4_000_000, 30])
 def test_odd_rows_and_small_blocks(spark, odd_docs, no_docs, block_chars):
     items = [(1, "one two three"), (1, "one two three"), (2, None), (3, " "), (None, "no ID at all"), (4, "word"), (5, "absent item")]

@@ -4,12 +4,17 @@ A benchmark item is cut into one piece more than the edits it may have
 suffered, so at least one piece of every altered copy is unaltered. All pieces
 are searched in one pass over each text (Aho-Corasick), and each hit is
 verified with Myers' bit-parallel edit distance around the place it points to.
+This is done twice: with characters as symbols, which finds misspelt and reformatted
+copies, and with words as symbols, which finds copies with a word replaced,
+however long the word is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -20,6 +25,9 @@ from vigil.llm.staging import per_row
 
 # Edits allowed per character of an item: pieces are about 16 characters long.
 EDIT_RATE = 0.06
+# An item may also have one word in so many replaced, added or left out, up to WORD_EDITS.
+WORDS_PER_EDIT = 8
+WORD_EDITS = 2
 # Items are sent to the executors in blocks of about this many characters.
 BLOCK_CHARS = 4_000_000
 
@@ -32,31 +40,44 @@ def plain(text: str | None) -> str:
 @dataclass(frozen=True)
 class Item:
     item_id: int
-    text: str
+    text: Sequence[str]  # characters, or words
     budget: int
-    masks: dict[str, int]  # for each character, the places where it stands
+    masks: dict[str, int]  # for each symbol, the places where it stands
 
     @classmethod
-    def of(cls, item_id: int, text: str, rate: float) -> Item:
+    def within(cls, item_id: int, text: Sequence[str], budget: int) -> Item:
         masks: dict[str, int] = {}
-        for place, char in enumerate(text):
-            masks[char] = masks.get(char, 0) | 1 << place
-        return cls(item_id, text, int(rate * len(text)), masks)
+        for place, symbol in enumerate(text):
+            masks[symbol] = masks.get(symbol, 0) | 1 << place
+        return cls(item_id, text, budget, masks)
+
+    @classmethod
+    def of(cls, item_id: int, text: str, rate: float) -> Item:
+        return cls.within(item_id, text, int(rate * len(text)))
+
+    @classmethod
+    def of_words(cls, item_id: int, text: str) -> Item:
+        words = text.split()
+        return cls.within(item_id, words, min(WORD_EDITS, len(words) // WORDS_PER_EDIT))
 
-    def pieces(self) -> Iterator[tuple[int, str]]:
+    def pieces(self) -> Iterator[tuple[int, Sequence[str]]]:
         n, parts = len(self.text), self.budget + 1
         for i in range(parts):
             start = i * n // parts
             yield start, self.text[start : (i + 1) * n // parts]
 
+    def around(self, text: Sequence[str], at: int) -> Sequence[str]:
+        """The part of ``text`` that a copy beginning near ``at`` can cover."""
+        return text[max(0, at - self.budget) : max(0, at + len(self.text) + self.budget)]
 
-def distance_within(item: Item, text: str) -> int:
-    """Smallest number of edits between the item and any substring of ``text``."""
+
+def distance_within(item: Item, text: Sequence[str]) -> int:
+    """Smallest number of edits between the item and any stretch of ``text``."""
     size = len(item.text)
     full, top = (1 << size) - 1, 1 << (size - 1)
     plus, minus, score, best = full, 0, size, size
-    for char in text:
-        same = item.masks.get(char, 0)
+    for symbol in text:
+        same = item.masks.get(symbol, 0)
         across = same | minus
         down = (((same & plus) + plus) ^ plus) | same
         up = minus | (full & ~(down | plus))
@@ -72,20 +93,29 @@ def distance_within(item: Item, text: str) -> int:
     return best
 
 
-def _matcher(rows: list[tuple[int, str]], rate: float):
-    """Function that yields (item_id, edits) of the items found in a text."""
-    items = [Item.of(item_id, text, rate) for item_id, text in rows]
+def _search(items: list[Item], blank: str) -> ahocorasick.Automaton:
+    """Automaton that finds the pieces of all items: for each its length, and the number
+    of every item that has it with its place there."""
     pieces: dict[str, list[tuple[int, int]]] = {}
     for number, item in enumerate(items):
         for start, piece in item.pieces():
-            pieces.setdefault(piece, []).append((number, start))
+            pieces.setdefault(blank.join(piece), []).append((number, start))
     search = ahocorasick.Automaton()
     for piece, places in pieces.items():
         search.add_word(piece, (len(piece), places))
     search.make_automaton()
+    return search
 
-    def find(text: str | None) -> Iterator[tuple[int, int]]:
-        text = plain(text)
+
+def _matcher(rows: list[tuple[int, str]], rate: float):
+    """Function that yields (item_id, edits) of the items found in a text."""
+    items = [Item.of(item_id, text, rate) for item_id, text in rows]
+    worded = [Item.of_words(item_id, text) for item_id, text in rows]
+    # Without an edit to spare, words find no more than characters do.
+    search, word_search = _search(items, ""), _search([w for w in worded if w.budget], " ")
+    numbers = [number for number, w in enumerate(worded) if w.budget]
+
+    def misspelt(text: str) -> dict[int, int]:
         best: dict[int, int] = {}
         tried: dict[int, int] = {}
         for end, (length, places) in search.iter(text):
@@ -95,10 +125,38 @@ def _matcher(rows: list[tuple[int, str]], rate: float):
                 if best.get(number) == 0 or tried.get(number) == at:
                     continue
                 tried[number] = at
-                around = text[max(0, at - item.budget) : at + len(item.text) + item.budget]
+                around = item.around(text, at)
                 edits = 0 if item.text in around else distance_within(item, around)
                 if edits <= min(item.budget, best.get(number, item.budget)):
                     best[number] = edits
+        return best
+
+    def reworded(text: str, known: dict[int, int]) -> dict[int, int]:
+        """Edits, in characters, of the items that aren't ``known`` and have words changed."""
+        best: dict[int, int] = {}
+        tried: dict[int, int] = {}
+        words, starts = [], []
+        for end, (length, places) in word_search.iter(text):
+            if not words:
+                words = text.split(" ")
+                starts = list(accumulate((len(w) + 1 for w in words), initial=0))
+            first = bisect_right(starts, end + 1 - length) - 1
+            for place, start in places:
+                number = numbers[place]
+                if number in known or tried.get(number) == first - start:
+                    continue
+                tried[number] = first - start
+                around = worded[number].around(words, first - start)
+                if distance_within(worded[number], around) <= worded[number].budget:
+                    edits = distance_within(items[number], " ".join(around))
+                    best[number] = min(edits, best.get(number, edits))
+        return best
+
+    def find(text: str | None) -> Iterator[tuple[int, int]]:
+        text = plain(text)
+        best = misspelt(text) if len(search) else {}
+        if len(word_search):
+            best |= reworded(text, best)
         for number, edits in best.items():
             yield items[number].item_id, edits
 
@@ -125,9 +183,9 @@ def contaminated(
     ignored; clean documents have no row.
 
     An item is held when some stretch of the text differs from it in at most
-    ``rate`` edits per character, case and white space aside. Items too short
-    for an edit must occur exactly; null or blank items and texts match
-    nothing. A repeated row is reported again. Each block of items takes one
+    ``rate`` edits per character, or in one word of eight and two at most, case and
+    white space aside. Items too short for an edit must occur exactly; null or blank
+    items and texts match nothing. ``edits`` counts characters. A repeated row is reported again. Each block of items takes one
     pass over the documents, so a benchmark of any size fits in memory.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("edits", pa.int32())])
