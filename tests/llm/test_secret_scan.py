@@ -26,6 +26,16 @@ def test_patterns_equal_their_plain_form(parts):
     assert [tuple(s) for s in secret_scan.base_spans(text)] == plain_spans(text)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(
+    ["token", "API_key", "=", ": ", " ", "AKIA", "0123456789ab", "cdef", "ABCDEFGHIJKLMN", "ghp_", "xoxb-", "sk_live_", "eyJ",
+     ".eyJ", "-----BEGIN PRIVATE KEY-----", "a1b2c3d4e5f6g7h8i9j0"]), max_size=8))
+def test_no_finding_is_ruled_out_beforehand(parts):
+    text = "".join(parts)
+    found = secret_scan.base_spans(text) + secret_scan.issued_spans(text)
+    assert not found or re.search(secret_scan.MAY_HOLD, text)
+
+
 def test_only_unseen_blobs_are_scanned(spark, make_docs, tmp_path):
     # The credentials are made up for the test.
     first = make_docs([(1, "token = abcdefghijklmnop", "en", "a"), (2, "token = abcdefghijklmnop", "en", "a"), (3, "calm", "en", "a")])

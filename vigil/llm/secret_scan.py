@@ -40,6 +40,11 @@ ISSUED = {
 }
 ISSUED_HINT = re.compile(r"gh[pousr]_|xox[abprs]-|AIza|k_live_|eyJ|-----BEGIN ")
 
+# Stands in every text in which a pattern above finds something, in Spark's own syntax.
+MAY_HOLD = (
+    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA|[0-9a-f]{16}|""" + ISSUED_HINT.pattern
+)
+
 
 def base_spans(text: str) -> list[Span]:
     """Assignments of 12 characters or more, access keys of 18 or more and hex
@@ -59,7 +64,8 @@ def issued_spans(text: str) -> list[Span]:
     return [Span(kind, *m.span()) for kind, pattern in ISSUED.items() for m in pattern.finditer(text)]
 
 
-def _findings(blob_id: str, text: str) -> Iterator[tuple]:
+def _findings(blob_id: str, text: str | None) -> Iterator[tuple]:
+    text = text or ""
     base = base_spans(text)
     both = sorted(base + issued_spans(text), key=lambda s: (s.start, s.kind in ISSUED))
     counts = [sum(s.kind == kind for s in base) for kind in KINDS]
@@ -90,8 +96,12 @@ class Ledger:
 
     def scan(self, texts: DataFrame) -> None:
         """Scan every text (column text) whose blob the ledger lacks and add
-        the findings. A run that stops halfway adds nothing."""
-        blobs = texts.select(F.sha2("text", 256).alias("blob_id"), "text").distinct()
+        the findings. A run that stops halfway adds nothing.
+
+        Only texts that may hold a secret are moved between tasks; the others are
+        entered by their digest alone."""
+        suspect = F.when(F.col("text").rlike(MAY_HOLD), F.col("text"))
+        blobs = texts.select(F.sha2("text", 256).alias("blob_id"), suspect.alias("text")).distinct()
         if not self.read().isEmpty():
             blobs = blobs.join(self.known().select("blob_id"), "blob_id", "left_anti")
         types = [pa.string(), pa.int32(), *[pa.int64()] * 3, pa.string(), pa.string()]
