@@ -50,6 +50,19 @@ def test_coverage_shows_days_without_checks(spark):
         ("a", day, 4, 3, 3.13), ("a", next_day, 0, 0, 0.0), ("b", day, 0, 0, 0.0), ("b", next_day, 0, 0, 0.0)])
 
 
+def test_shared_failures_count_common_cycles_only(spark):
+    # Made-up checks, one a cycle over two days: "b" fails with "a", "c" never does, "d" has no common cycle.
+    def at(cycle):
+        return T0 + dt.timedelta(minutes=15 * cycle)
+
+    checks = [(f"a{i}", "a", at(i), int(i % 4 > 0), None) for i in range(150)]
+    checks += [(f"b{i}", "b", at(i), int(i % 4 > 0), None) for i in range(50, 190)]
+    checks += [(f"c{i}", "c", at(i), 1, None) for i in range(47, 49)] + [("d", "d", at(500), 0, None)]
+    checks.append(("a0 again", "a", at(0) + dt.timedelta(minutes=14, seconds=59), 1, None))
+    assert as_bag(rows(diagnostics.shared_failures(spark.createDataFrame(checks, DDL)))) == as_bag([
+        ("a", "b", 100, 25, 25, 25, 1.0), ("a", "c", 2, 1, 0, 0, None)])
+
+
 def test_leaderboard_movement(spark):
     ddl = "api_name string, rank int, leaderboard_score double"
     now = spark.createDataFrame([("a", 2, 80.0), ("b", 1, 90.0), ("c", 3, 70.0)], ddl)

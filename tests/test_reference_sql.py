@@ -22,6 +22,7 @@ CASES = {
     "failure_causes": (jobs.failure_causes_job, R.FAILURE_CAUSES_SQL),
     "latency_percentiles": (jobs.latency_percentiles_job, R.LATENCY_PERCENTILES_SQL),
     "outages": (jobs.outages_job, R.OUTAGES_SQL),
+    "shared_failures": (jobs.shared_failures_job, R.SHARED_FAILURES_SQL),
     "error_budget": (jobs.error_budget_job, R.ERROR_BUDGET_SQL),
     "latency_spikes": (jobs.latency_spikes_job, R.LATENCY_SPIKES_SQL),
     "retry_effect": (jobs.retry_effect_job, R.RETRY_EFFECT_SQL),

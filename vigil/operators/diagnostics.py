@@ -152,6 +152,47 @@ def check_coverage(checks: DataFrame, dim_api: DataFrame, first: dt.date, last:
     )
 
 
+# Cycles whose outcomes one number holds, a bit for each.
+CYCLES_A_BLOCK = CYCLES_A_DAY // 2
+
+
+def shared_failures(checks: DataFrame) -> DataFrame:
+    """How strongly the failures of each pair of services coincide, over the monitoring
+    cycles in which both have checks. A service failed in a cycle when any of its checks
+    there did. Pairs without a common cycle have no row.
+
+    Half a day of a service becomes two numbers, one bit a cycle, so that pairs are
+    compared half a day at a time.
+    """
+    cycle = F.floor(F.unix_seconds("timestamp") / CYCLE_SECONDS)
+    place = F.pmod(cycle, F.lit(CYCLES_A_BLOCK)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    blocks = checks.groupBy("api_name", F.floor(cycle / CYCLES_A_BLOCK).alias("block")).agg(
+        F.bit_or(bit).alias("checked"),
+        F.bit_or(F.when(F.col("availability_flag") == 0, bit).otherwise(F.lit(0).cast("bigint"))).alias("failed"))
+    other = blocks.select("block", *[F.col(c).alias(f"other_{c}") for c in ("api_name", "checked", "failed")])
+    both = F.col("checked").bitwiseAND(F.col("other_checked"))
+
+    def cycles(bits: Column) -> Column:
+        return F.sum(F.bit_count(bits).cast("bigint"))
+
+    failed, other_failed = both.bitwiseAND(F.col("failed")), both.bitwiseAND(F.col("other_failed"))
+    pairs = (
+        blocks.join(other, "block").filter(F.col("api_name") < F.col("other_api_name"))
+        .groupBy("api_name", "other_api_name")
+        .agg(
+            cycles(both).alias("cycles"),
+            cycles(failed).alias("failed_cycles"),
+            cycles(other_failed).alias("other_failed_cycles"),
+            cycles(failed.bitwiseAND(F.col("other_failed"))).alias("both_failed_cycles"),
+        )
+        .filter("cycles > 0")
+    )
+    n, a, b, c = (F.col(name).cast("double") for name in pairs.columns[2:])
+    spread = F.sqrt(a * (n - a)) * F.sqrt(b * (n - b))
+    return pairs.withColumn("correlation", F.round(F.when(spread > 0, (n * c - a * b) / spread), 4))
+
+
 # Uptime that a service should reach: the lower limit of Healthy.
 TARGET_UPTIME = S.HEALTHY_MIN_UPTIME
 

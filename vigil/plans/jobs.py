@@ -50,7 +50,7 @@ from vigil.plans.etl import (
 from vigil.plans.model import Star
 from vigil.plans.refresh import repair_service_names
 from vigil.session import fresh_work_dir
-from vigil.sources import tables
+from vigil.sources import archive, tables
 from vigil.sources.landing import (
     ingest_landing_json,
     land_records,
@@ -159,6 +159,15 @@ def rejected_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFram
     return rejected_files(parse_landing_files(tables.read_landing_files(spark, tables_dir)))
 
 
+def archive_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move all landing files into a fresh archive, make sure that it holds them, and
+    return its monthly inventory."""
+    files, folder = tables.read_landing_files(spark, tables_dir), fresh_work_dir(spark, "archive")
+    archive.add_files(files, folder)
+    archive.require_archived(files, folder)
+    return archive.inventory(spark, folder)
+
+
 def response_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return response_sizes(tables.read_http_responses(spark, tables_dir))
 
@@ -241,6 +250,11 @@ def retry_effect_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataF
     return retry_effect(tables.read_http_responses(spark, tables_dir), cleaned)
 
 
+def shared_failures_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Which services fail together, a sign of something they both depend on."""
+    return diagnostics.shared_failures(_timed(spark, tables_dir, as_of))
+
+
 def outages_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Unbroken runs of failed checks per service; checks without a readable time
     have no place in the order and are left out."""

@@ -539,3 +539,13 @@ SELECT api_name, count(*) AS checks, count(*) FILTER (WHERE n > 1) AS retried_ch
   round(count(*) FILTER (WHERE first_ok)::DOUBLE / count(*) * 100, 2) AS first_try_uptime,
   round(count(*) FILTER (WHERE last_ok)::DOUBLE / count(*) * 100, 2) AS uptime_percentage, sum(lost) AS retry_seconds
 FROM checks JOIN cleaned USING (monitoring_id) WHERE api_name IS NOT NULL GROUP BY api_name"""
+
+SHARED_FAILURES_SQL = f"""WITH {CHECKED_CTES},
+cycles AS (
+  SELECT api_name, time_bucket(INTERVAL 15 MINUTE, "timestamp") AS cycle, bool_or(availability_flag = 0) AS failed
+  FROM checked WHERE reason IS NULL AND NOT timestamp_filled GROUP BY ALL
+)
+SELECT a.api_name, b.api_name AS other_api_name, count(*) AS cycles, count(*) FILTER (WHERE a.failed) AS failed_cycles,
+  count(*) FILTER (WHERE b.failed) AS other_failed_cycles, count(*) FILTER (WHERE a.failed AND b.failed) AS both_failed_cycles,
+  round(nullif(corr(CAST(a.failed AS INT), CAST(b.failed AS INT)), 'NaN'::DOUBLE), 4) AS correlation
+FROM cycles a JOIN cycles b ON a.cycle = b.cycle AND a.api_name < b.api_name GROUP BY ALL"""
