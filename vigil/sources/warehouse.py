@@ -84,6 +84,10 @@ TABLES: dict[str, TableSpec] = {
         ("monitoring_id",), "monitoring_id string, api_name string, reason string, date date",
         "date", keys_move=True, order="api_name"),
     "quarantine_metrics": TableSpec(("api_name", "date"), "api_name string, date date, reason string"),
+    "availability_alerts": TableSpec(
+        ("first_check_id",),
+        "first_check_id string, api_name string, raised_at timestamp, lowest_uptime double, resolved_at timestamp, date date",
+        "date", keys_move=True),
     "rejected_files": TableSpec(("file_name",), "file_name string, landed_at timestamp"),
     "monthly_report": TableSpec(
         ("api_name", "year", "month"),
