@@ -83,3 +83,13 @@ def test_months_are_those_of_utc(spark):
         assert [[(r.year, r.month) for r in table.collect()] for table in found] == [[(2026, 3)]] * 3
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_error_budget_reads_the_checks_once(spark, tmp_path):
+    # Both failures of one second use the budget up; the made-up ids don't decide.
+    at = dt.datetime(2026, 3, 1, 9)
+    checks = [(str(i), "a", at + dt.timedelta(minutes=i // 2), int(i not in (4, 5)), None) for i in range(60)]
+    spark.createDataFrame(checks, DDL).write.parquet(str(tmp_path / "checks"))
+    found = diagnostics.error_budget(spark.read.parquet(str(tmp_path / "checks")))
+    assert found.inputFiles() == []
+    assert [(r.checks, r.failed_checks, r.exhausted_at) for r in found.collect()] == [(60, 2, at + dt.timedelta(minutes=2))]

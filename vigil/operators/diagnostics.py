@@ -201,13 +201,15 @@ def error_budget(checks: DataFrame, target: float = TARGET_UPTIME) -> DataFrame:
     """How much of a month's allowed failures each service has used, in percent, and the
     failed check with which they were used up (null: they weren't).
 
-    Failures are counted by hour first. Only the hour in which the budget runs out is then
-    looked at check by check, so that a busy service isn't sorted as a whole.
+    The checks are read once, and leave a count for each hour and each time of a failure.
+    Only the hour in which the budget runs out is then looked at failure by failure, so
+    that a busy service isn't sorted as a whole.
     """
-    hour = F.floor(F.unix_seconds("timestamp") / 3600)
-    failed = F.col("availability_flag") == 0
-    timed = _by_month(checks).withColumn("hour", hour)
-    hours = timed.groupBy(*_MONTH, "hour").agg(F.count(F.lit(1)).alias("checks"), F.count(F.when(failed, 1)).alias("failed"))
+    hour = F.floor(F.unix_seconds("timestamp") / 3600).alias("hour")
+    failed_at = F.when(F.col("availability_flag") == 0, F.col("timestamp")).alias("failed_at")
+    moments = _by_month(checks).groupBy(*_MONTH, hour, failed_at).agg(F.count(F.lit(1)).alias("checks")).checkpoint()
+    failed = F.when(F.col("failed_at").isNotNull(), F.col("checks")).otherwise(0)
+    hours = moments.groupBy(*_MONTH, "hour").agg(F.sum("checks").alias("checks"), F.sum(failed).alias("failed"))
     month = Window.partitionBy(*_MONTH)
     # Allowed failures times 100, in whole numbers where the target is one.
     allowed = F.col("checks") * (100 - target)
@@ -216,11 +218,11 @@ def error_budget(checks: DataFrame, target: float = TARGET_UPTIME) -> DataFrame:
     last = running.join(totals, list(_MONTH)).filter(
         (F.col("upto") * 100 > allowed) & ((F.col("upto") - F.col("failed")) * 100 <= allowed)
     ).select(*_MONTH, "hour", "checks", (F.col("upto") - F.col("failed")).alias("before"))
-    order = month.orderBy("timestamp", "monitoring_id").rowsBetween(Window.unboundedPreceding, 0)
+    failures = moments.filter("failed_at is not null").withColumnRenamed("checks", "failures")
     exhausted = (
-        timed.filter(failed).join(last, [*_MONTH, "hour"])
-        .withColumn("upto", F.col("before") + F.count(F.lit(1)).over(order))
-        .filter(F.col("upto") * 100 > allowed).groupBy(*_MONTH).agg(F.min("timestamp").alias("exhausted_at"))
+        failures.join(last, [*_MONTH, "hour"])
+        .withColumn("upto", F.col("before") + F.sum("failures").over(month.orderBy("failed_at")))
+        .filter(F.col("upto") * 100 > allowed).groupBy(*_MONTH).agg(F.min("failed_at").alias("exhausted_at"))
     )
     used = round2(F.col("failed_checks") * 10000 / allowed)
     return totals.withColumn("budget_used", used).join(exhausted, list(_MONTH), "left")
