@@ -38,3 +38,8 @@ def test_first_copy_selection_aggregates_partially(spark):
 def test_distinct_counts_shuffle_on_id_and_value(spark):
     plan = physical(duplicate_checks(_raw(spark)))
     assert "Expand" in plan and "Exchange hashpartitioning(monitoring_id" in plan
+
+
+def test_copies_are_typed_before_they_are_shuffled(spark):
+    plan = physical(clean_checks(_raw(spark), AS_OF))
+    assert plan.index("Exchange hashpartitioning(monitoring_id") < plan.index("gettimestamp")
