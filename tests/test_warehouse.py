@@ -90,3 +90,13 @@ def test_checks_of_a_day_are_stored_by_service(spark, tmp_path):
     files = glob.glob(str(tmp_path / "wh/fact_api_checks/date_key=*/*.parquet"))
     stored = [pq.ParquetFile(f).read()["api_key"].to_pylist() for f in files]
     assert sum(map(len, stored)) == 200 and all(keys == sorted(keys) for keys in stored)
+
+
+def test_rows_that_come_by_day_are_written_without_a_shuffle(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    ids = spark.range(0, 40, 1, 4)
+    # Each task holds one day.
+    checks = ids.selectExpr("cast(id as string) monitoring_id", "'svc' api_name", "'late' reason", "date_add(date'2026-03-01', int(id div 10)) date")
+    warehouse.overwrite("quarantine_checks", checks, by_day=True)
+    stored = warehouse.read("quarantine_checks")
+    assert stored.count() == 40 and len(stored.inputFiles()) == 4
