@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from vigil import schemas as S
+from vigil.functions import keys
 from vigil.operators.cleaning import clean_checks, duplicate_checks, timestamp_spellings
 from vigil.operators.metrics import daily_metrics
 
@@ -124,3 +125,10 @@ def test_cleaning_a_hot_id_keeps_one_row(spark):
     df = raw(spark, hot + [rec("hot", code=204, file="f0000", landed=T0), rec("cold")]).repartition(8)
     got = clean_checks(df, AS_OF).filter(F.col("monitoring_id") == "hot").collect()
     assert len(got) == 1 and got[0]["status_code"] == 204
+
+
+def test_cleaning_is_the_same_when_too_many_ids_repeat(spark, monkeypatch):
+    df = raw(spark, [rec("a", code=500, landed=T1), rec("a", code=204, landed=T0), rec("b"), rec("c"), rec("c", landed=T1)])
+    few = sorted(map(str, clean_checks(df, AS_OF).collect()))
+    monkeypatch.setattr(keys, "MAX_HASHES", 0)
+    assert sorted(map(str, clean_checks(df, AS_OF).collect())) == few and len(few) == 3

@@ -43,3 +43,9 @@ def test_distinct_counts_shuffle_on_id_and_value(spark):
 def test_copies_are_typed_before_they_are_shuffled(spark):
     plan = physical(clean_checks(_raw(spark), AS_OF))
     assert plan.index("Exchange hashpartitioning(monitoring_id") < plan.index("gettimestamp")
+
+
+def test_checks_that_arrived_once_are_not_shuffled(spark):
+    plan = physical(clean_checks(_raw(spark), AS_OF))
+    single = plan[plan.index("LeftAnti"):]
+    assert "gettimestamp" in plan[:plan.index("LeftAnti")] and "Exchange hashpartitioning" not in single

@@ -5,23 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from vigil.session import fresh_work_dir
+from vigil.session import staged
 
-
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
-
-    A stage written this way is computed once, survives the loss of any
-    executor, and gives the planner the table's real size, so that later joins
-    broadcast it only when it is small and split skewed keys otherwise.
-    The folder stays as long as results may read it; expire the checkpoint
-    folder as you would for any job's checkpoints.
-    """
-    path = fresh_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["per_row", "staged"]
 
 
 def per_row(
