@@ -100,3 +100,21 @@ def test_rows_that_come_by_day_are_written_without_a_shuffle(spark, tmp_path):
     warehouse.overwrite("quarantine_checks", checks, by_day=True)
     stored = warehouse.read("quarantine_checks")
     assert stored.count() == 40 and len(stored.inputFiles()) == 4
+
+
+def test_upsert_leaves_days_without_replaced_rows_as_they_are(spark, warehouse):
+    def files():
+        return {f.split("/fact_api_checks/")[1] for f in warehouse.read("fact_api_checks").inputFiles()}
+
+    first = [("a", "k", 200, 1), ("b", "k", 200, 2), ("c", "k", 200, 3)]
+    warehouse.upsert("fact_api_checks", table(spark, first))
+    before = files()
+    batch = table(spark, [("d", "k", 200, 1), ("c", "k", 503, 3)])
+    assert warehouse.upsert("fact_api_checks", batch) == [1, 3]
+    kept = {f for f in before if not f.startswith("date_key=3/")}
+    assert kept < files() and not (before - kept) & files()
+    after = files()
+    # What is stored already isn't written again.
+    everything = warehouse.read("fact_api_checks").checkpoint()
+    assert warehouse.upsert("fact_api_checks", everything) == [] and files() == after
+    assert content(warehouse, "fact_api_checks") == [("a", "k", 200, 1), ("b", "k", 200, 2), ("c", "k", 503, 3), ("d", "k", 200, 1)]
